@@ -52,13 +52,11 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-_WS = "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS)
-_TRIM_PATTERN = f"^[{_WS}]+|[{_WS}]+$"
 
 
 def trimmed(line: Column) -> Column:
     """The line without surrounding whitespace (the same set that splits tokens)."""
-    return F.regexp_replace(line, _TRIM_PATTERN, "")
+    return F.trim(line, F.lit(WHITESPACE_CHARS))
 
 
 def _wrapped(line: Column) -> Column:
@@ -74,9 +72,10 @@ def with_car_record(df: DataFrame, line: str = "json_line") -> DataFrame:
     result in the next one; Catalyst keeps the two apart because the parse is
     not cheap, so each line is parsed once per schema, inside generated code.
     """
-    w = _wrapped(F.col(line))
-    parsed = df.select(
-        "*",
+    wrapped = df.select("*", _wrapped(F.col(line)).alias("_wrapped"))
+    w = F.col("_wrapped")
+    parsed = wrapped.select(
+        *[F.col(f"`{c}`") for c in df.columns],
         F.from_json(w, _RECORD_SCHEMA, _JSON_OPTIONS).alias("_record"),
         F.from_json(w, _KEYS_SCHEMA, _JSON_OPTIONS).alias("_keyed"),
     )

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.json_record import key_set, with_car_record
+from rillet.operators.partitioning import spread
 
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def parse_facts(facts: DataFrame, line: str = "json_line") -> DataFrame:
     """Add ``valid``, ``car``, ``attr`` and ``keys`` columns to the facts."""
-    return with_car_record(facts, line)
+    return with_car_record(spread(facts), line)
 
 
 def json_extract(facts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rillet.functions.timeparts import utc_day
+from rillet.operators.partitioning import spread
 from rillet.functions.text import (
     duckdb_tokens, explode_tokens, is_hashtag, may_hold_hashtag, token_array,
 )
@@ -74,7 +75,7 @@ SELECT hashtag, recent, previous, recent / (previous + 1) AS growth FROM c WHERE
 def hashtag_tokens(posts: DataFrame, line: str = "line", *keep: str) -> DataFrame:
     """One row per hashtag occurrence, column ``hashtag``, with ``keep`` columns."""
     return (
-        explode_tokens(posts.filter(may_hold_hashtag(line)), line, "hashtag", *keep)
+        explode_tokens(spread(posts.filter(may_hold_hashtag(line)).select(line, *keep)), line, "hashtag", *keep)
         .filter(is_hashtag("hashtag"))
     )
 
@@ -120,7 +121,7 @@ def hashtag_cooccurrence(posts: DataFrame, line: str = "line") -> DataFrame:
     """
     tags = F.array_sort(F.array_distinct(F.filter(token_array(line), lambda t: t.startswith("#"))))
     per_post = (
-        posts.filter(may_hold_hashtag(line))
+        spread(posts.filter(may_hold_hashtag(line)).select("post_id", line))
         .select("post_id", tags.alias("tags"))
         .filter(F.size("tags") >= 2)
         .dropDuplicates(["post_id"])

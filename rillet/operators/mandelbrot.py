@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.escape_time import BOUNDED, CONVERGED, ESCAPED, INSIDE, classify
+from rillet.operators.partitioning import compute_partitions, spread
 
 # Reference SQL (DuckDB) over a view ``grid_specs``: the candidate points.
 GENERATE_GRID_SQL = """
@@ -32,19 +33,6 @@ FROM k
 """
 
 
-def compute_partitions(df: DataFrame, per_core: int = 3) -> int:
-    """Partitions for a compute-heavy stage: a few per core of the cluster."""
-    return max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
-
-
-def spread(df: DataFrame, per_core: int = 3) -> DataFrame:
-    """Round-robin redistribution when the input has too few partitions for its compute."""
-    target = compute_partitions(df, per_core)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def valid_specs(specs: DataFrame) -> Column:
     bounds = [F.col(c).isNotNull() for c in ("re_lo", "re_hi", "im_lo", "im_hi")]
     ok = F.col("n").isNotNull() & (F.col("n") >= 1)

@@ -70,11 +70,13 @@ def exact_mean(c: str) -> Column:
     """Exact decimal sum / count, rounded once to a double.
 
     Decimal sums are associative, so the result is the same bit for bit
-    whatever the partitioning or the order of rows.
+    whatever the partitioning or the order of rows.  The sum is held as
+    decimal(24, 6) (magnitudes below 10^18) so that the quotient keeps 20
+    decimals, more than a double can tell apart.
     """
-    total = F.sum(exact_decimal(c))
+    total = F.sum(exact_decimal(c)).cast(EXACT_VALUE)
     n = F.count(c)
-    return F.when(n > 0, (total / n.cast(T.DecimalType(20, 0))).cast("double"))
+    return F.when(n > 0, (total / n.cast(T.DecimalType(19, 0))).cast("double"))
 
 
 def exact_column_means(df: DataFrame, columns: tuple[str, ...] = ("col0", "col1")) -> DataFrame:

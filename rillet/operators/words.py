@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import duckdb_tokens, explode_tokens, split_pieces
+from rillet.operators.partitioning import spread
 
 # Reference SQL (DuckDB) over a view ``posts``: the count of each token.
 WORD_COUNT_SQL = f"""
@@ -53,18 +54,19 @@ SELECT
 
 def tokenize(posts: DataFrame, line: str = "line", key: str = "post_id") -> DataFrame:
     """(post_id, token): one row per token occurrence."""
-    return explode_tokens(posts, line, "token", key)
+    return explode_tokens(spread(posts.select(key, line)), line, "token", key)
 
 
 def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
     """(word, count) over all rows of ``lines``."""
-    return explode_tokens(lines, line, "word").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    tokens = explode_tokens(spread(lines.select(line)), line, "word")
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_count_by_lang(posts: DataFrame, lang: str = "lang", line: str = "line") -> DataFrame:
     """(lang, word, count); a null language is its own group."""
     return (
-        explode_tokens(posts, line, "word", lang)
+        explode_tokens(spread(posts.select(lang, line)), line, "word", lang)
         .groupBy(lang, "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -76,7 +78,9 @@ def vocabulary_size(lines: DataFrame, line: str = "line") -> DataFrame:
     ``posexplode`` numbers the tokens of each line, so the first token of a
     line marks a line with content; one aggregate computes all three values.
     """
-    pieces = lines.select(F.posexplode(F.array_remove(split_pieces(line), "")).alias("pos", "word"))
+    pieces = spread(lines.select(line)).select(
+        F.posexplode(F.array_remove(split_pieces(line), "")).alias("pos", "word")
+    )
     return pieces.agg(
         F.countDistinct("word").alias("distinct_words"),
         F.count(F.lit(1)).alias("tokens"),
@@ -91,7 +95,7 @@ def approx_distinct_words(lines: DataFrame, line: str = "line", rsd: float = 0.0
     estimate well within 5% of the exact count while each task ships only a
     fixed-size sketch to the final merge.
     """
-    return explode_tokens(lines, line, "word").agg(
+    return explode_tokens(spread(lines.select(line)), line, "word").agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words_estimate")
     )
 

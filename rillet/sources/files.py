@@ -53,8 +53,14 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
-    """Write one string column as a text folder, one value per line; nulls are skipped."""
-    df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).write.mode(mode).text(path)
+    """Write one string column as a text folder, one value per line; nulls are skipped.
+
+    A value that already ends in a line break (LF, CR LF or CR) is written
+    without it, since the writer ends every value with a line break anyway;
+    otherwise the reader would find an extra empty line.
+    """
+    value = F.regexp_replace(F.col(column), r"(?:\r\n|\r|\n)\z", "")
+    df.select(value.alias("value")).filter(F.col("value").isNotNull()).write.mode(mode).text(path)
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
