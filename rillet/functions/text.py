@@ -73,6 +73,20 @@ def explode_tokens(df: DataFrame, line: str, token: str, *keep: str) -> DataFram
     )
 
 
+# A hashtag token: '#' at the start of the line or after a separator, then
+# every non-separator character up to the next separator.
+HASHTAG_PATTERN = f"(?:^|(?<=[{_class_body()}]))#[^{_class_body()}]*"
+
+
+def hashtag_array(line: Column | str) -> Column:
+    """Array of the hashtag tokens of a line, in order, repeats kept.
+
+    Extracting only the tokens that start with '#' avoids building the array
+    of all tokens of a long line when just its hashtags are needed.
+    """
+    return F.regexp_extract_all(lower_line(line), F.lit(HASHTAG_PATTERN), 0)
+
+
 def is_hashtag(token: Column | str) -> Column:
     """True for tokens whose first character is '#', kept whole ('#' alone too)."""
     return (F.col(token) if isinstance(token, str) else token).startswith("#")

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from rillet.functions.timeparts import utc_day
 from rillet.operators.partitioning import spread
 from rillet.functions.text import (
-    duckdb_tokens, explode_tokens, is_hashtag, may_hold_hashtag, token_array,
+    duckdb_tokens, explode_tokens, hashtag_array, is_hashtag, may_hold_hashtag,
 )
 
 _DUCK_TAGS = f"""
@@ -119,7 +119,7 @@ def hashtag_cooccurrence(posts: DataFrame, line: str = "line") -> DataFrame:
     pairs of that one post are listed from its sorted array, so no join and
     no pairing across posts is needed.
     """
-    tags = F.array_sort(F.array_distinct(F.filter(token_array(line), lambda t: t.startswith("#"))))
+    tags = F.array_sort(F.array_distinct(hashtag_array(line)))
     per_post = (
         spread(posts.filter(may_hold_hashtag(line)).select("post_id", line))
         .select("post_id", tags.alias("tags"))
