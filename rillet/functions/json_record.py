@@ -68,16 +68,20 @@ def with_car_record(df: DataFrame, line: str = "json_line") -> DataFrame:
     """Add ``valid``, ``car``, ``attr`` and ``keys`` (top-level keys in order,
     repeats kept; null for invalid lines) to ``df``.
 
-    The parse happens in its own projection and the fields are read from its
-    result in the next one; Catalyst keeps the two apart because the parse is
-    not cheap, so each line is parsed once per schema, inside generated code.
+    The two parses come out of a one-element ``inline`` generator.  Catalyst
+    cannot push a filter below a generator's outputs, so a later filter on
+    the fields (or one it infers for a join key) reads the parsed values
+    instead of copying the JSON parse into itself; each line is parsed once
+    per schema.
     """
     wrapped = df.select("*", _wrapped(F.col(line)).alias("_wrapped"))
     w = F.col("_wrapped")
     parsed = wrapped.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        F.from_json(w, _RECORD_SCHEMA, _JSON_OPTIONS).alias("_record"),
-        F.from_json(w, _KEYS_SCHEMA, _JSON_OPTIONS).alias("_keyed"),
+        F.inline(F.array(F.struct(
+            F.from_json(w, _RECORD_SCHEMA, _JSON_OPTIONS).alias("_record"),
+            F.from_json(w, _KEYS_SCHEMA, _JSON_OPTIONS).alias("_keyed"),
+        ))),
     )
     rec, keyed = F.col("_record"), F.col("_keyed")
     valid = F.coalesce(
