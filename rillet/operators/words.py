@@ -88,12 +88,14 @@ def vocabulary_size(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, line: str = "line", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, line: str = "line", rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the
-    estimate well within 5% of the exact count while each task ships only a
-    fixed-size sketch to the final merge.
+    ``rsd`` is the relative standard deviation of the sketch.  0.015 gives
+    8192 registers and a standard error near 1.15%, so a 5% error bound lies
+    beyond four standard deviations; each task ships only that fixed-size
+    sketch to the final merge.  (0.01 doubles the registers and, measured,
+    nearly doubles the time of the aggregation.)
     """
     return explode_tokens(spread(lines.select(line)), line, "word").agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words_estimate")
