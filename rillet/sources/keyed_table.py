@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ class KeyedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path())
-        except Exception:  # no commit yet: the log folder does not exist
+        except AnalysisException:  # no commit yet: the log folder does not exist
             return None
 
     def _last_version(self) -> int:
