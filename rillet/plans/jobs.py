@@ -3,8 +3,8 @@
 ``run_job(spark, name, input_dir, output_dir)`` runs query ``name`` of
 :mod:`rillet.plans.queries` over the tables in ``input_dir`` (each read with
 its declared schema) and writes the result as a Parquet table to
-``output_dir/<name>``.  Quarantine tables and reports are written next to it
-by the queries that produce them.
+``output_dir/<name>`` (a headerless CSV folder for the template jobs, a text
+folder for the reports).
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ import os
 from pyspark.sql import SparkSession
 
 from rillet.plans import queries
+from rillet.sources import files
+
+# Jobs whose result is a CSV folder or a text report rather than a table.
+CSV_JOBS = {"template_filter_job", "append_to_csv_sink", "named_csv_table", "csv_round_trip"}
+TEXT_JOBS = {"word_count_report", "hashtag_report", "enrichment_report", "mandelbrot_report", "means_report"}
 
 
 def available_jobs() -> list[str]:
@@ -30,5 +35,10 @@ def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str, mod
         raise ValueError(f"unknown job {name!r}; choose one of {', '.join(available_jobs())}")
     result = getattr(queries, name)(spark, input_dir)
     path = os.path.join(output_dir, name)
-    result.write.mode(mode).parquet(path)
+    if name in CSV_JOBS:
+        files.write_csv(result, path, mode=mode)
+    elif name in TEXT_JOBS:
+        files.write_text(result, "line", path, mode=mode)
+    else:
+        result.write.mode(mode).parquet(path)
     return path
