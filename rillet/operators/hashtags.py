@@ -115,7 +115,7 @@ def hashtag_cooccurrence(posts: DataFrame, line: str = "line") -> DataFrame:
     """(tag_a, tag_b, posts) for pairs of distinct hashtags used in one post.
 
     Each post's distinct, sorted hashtags are computed in place (no shuffle);
-    only posts with two or more tags are de-duplicated by post id, and the
+    only posts with two or more tags are de-duplicated, and the
     pairs of that one post are listed from its sorted array, so no join and
     no pairing across posts is needed.
     """
@@ -124,7 +124,9 @@ def hashtag_cooccurrence(posts: DataFrame, line: str = "line") -> DataFrame:
         spread(posts.filter(may_hold_hashtag(line)).select("post_id", line))
         .select("post_id", tags.alias("tags"))
         .filter(F.size("tags") >= 2)
-        .dropDuplicates(["post_id"])
+        # Rows sharing a post id are re-delivered copies with the same tags,
+        # so a plain distinct (a hash aggregate, no sort) keeps one per post.
+        .distinct()
     )
     pairs = F.flatten(
         F.transform(
