@@ -17,7 +17,7 @@ def grid(spark, n, gid=1):
 
 
 @pytest.mark.parametrize("n, converged, bounded", [(50, 330, 130), (30, 118, 40)])
-def test_reference_grids(spark, n, converged, bounded):
+def test_known_grid_counts(spark, n, converged, bounded):
     s = mandelbrot.mandelbrot_grid_summary(grid(spark, n)).first()
     assert (s.points, s.converged, s.bounded, s.kept) == (n * n, converged, bounded, converged + bounded)
 
