@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import bpe, decontamination, neighbours, personal_data, quality, sharding, token_store, toxicity
+from rillet.llm import bpe, decontamination, near_duplicates, neighbours, personal_data, quality, sharding, suffix_tree, token_store, toxicity
 from rillet.llm.folds import fold
 from rillet.sources.tables import table_path
 from rillet.sources.workspace import new_folder
@@ -87,3 +87,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     field = toxicity.train(docs, _labels(spark, root, "toxic").where(fold("doc_id", 4) != 2))
     tagged = toxicity.tag(docs, field)
     return tagged.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"), "spans")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a language model; a tenth of them is held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
+    return suffix_tree.score_texts(docs, docs.where("not held_out"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that are near duplicates, directly or through others."""
+    groups = near_duplicates.duplicate_groups(_table(spark, root, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
