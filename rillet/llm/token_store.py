@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,11 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rillet.llm.bpe import byte_symbols
 from rillet.llm.words import mix, slices
 from rillet.sources.workspace import stored
 
 BUCKET_KEYS = 500_000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _PIECES = r"'(?:s|t|re|ve|m|ll|d)| ?{L}+| ?{N}+| ?[^\s{P}]+|\s+(?!\S)|\s+"
 
 
@@ -49,20 +51,31 @@ class Pieces(dict):
         self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.kind = f"<u{width}"
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
+        self.kind = "H" if width == 2 else "I"
         self.plain = re.compile(_PIECES.format(L="[A-Za-z]", N="[0-9]", P="A-Za-z0-9")).findall
         self.any = regex.compile(_PIECES.format(L=r"\p{L}", N=r"\p{N}", P=r"\p{L}\p{N}")).findall
         #: Controls that the libraries class differently as white space, and special tokens.
         self.odd = re.compile("[\x1c-\x1f\x85]|<\\|").search
 
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind}", *ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [None if self.odd(t) else self.plain(t) if t.isascii() else self.any(t) for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        new = list({p for pieces in split if pieces for p in pieces} - self.keys())
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(code.ids, self.kind).tobytes()
-        whole = lambda t: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind).tobytes()
+        met = set()
+        for pieces in split:
+            met.update(pieces or ())
+        for piece in met:
+            if piece not in self:
+                # The vocabulary is over stand-ins for bytes; a piece needs no further splitting.
+                self[piece] = self.pack([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))])
+
+        def whole(text: str) -> bytes:
+            return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
         return [whole(t) if pieces is None else b"".join(map(self.__getitem__, pieces)) for t, pieces in zip(texts, split)]
 
 
