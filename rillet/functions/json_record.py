@@ -15,16 +15,12 @@ Invalid lines (null, empty, truncated, single-quoted, ``null``, ``[7]``,
 null fields.
 
 Spark's ``from_json`` stops reading after the first complete value, so on its
-own it would accept ``{...} trailing``.  The line is therefore parsed inside a
-wrapper object, ``{"record": <line>, "end_of_record": 0}``: trailing text then
-either breaks the wrapper (a parse error) or swallows the end marker, and both
-make the record invalid.  A second parse of the same text as a map yields
-the top-level keys, which separates an absent key from an explicit null and
-gives the key set for schema-drift profiles.
-
-Numbers are rendered by Spark's JSON reader, so an integer, a decimal such as
-``7.0`` and a string read back as written; exponent forms (``1e2``) or extra
-trailing zeros (``1.50``) come back normalised (``100.0``, ``1.5``).
+own it would accept ``{...} trailing``.  The line is therefore read twice, and
+both readings must succeed.  Inside brackets it must be exactly one element,
+which gives the top-level keys and so tells an absent key from an explicit
+null.  Inside a wrapper object, ``{"record": <line>, "end_of_record": 0}``,
+trailing text swallows the end marker or breaks the wrapper; this reading
+gives the values, with bare numbers quoted first so that they keep their text.
 """
 
 from __future__ import annotations
@@ -42,7 +38,13 @@ _RECORD_SCHEMA = (
     "record STRUCT<car: STRING, attr: STRING>, "
     f"{END_MARKER} INT"
 )
-_KEYS_SCHEMA = f"record MAP<STRING, STRING>, {END_MARKER} INT"
+_KEYS_SCHEMA = "ARRAY<MAP<STRING, STRING>>"
+
+#: A bare number after text and strings that hold none.
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -53,15 +55,20 @@ _JSON_OPTIONS = {
 }
 
 
-
 def trimmed(line: Column) -> Column:
     """The line without surrounding whitespace (the same set that splits tokens)."""
     return F.trim(line, F.lit(WHITESPACE_CHARS))
 
 
-def _wrapped(line: Column) -> Column:
+def _object(line: Column) -> Column:
+    """The trimmed line if it looks like an object, else null."""
     t = trimmed(line)
-    return F.when(t.startswith("{") & t.endswith("}"), F.concat(F.lit('{"record":'), t, F.lit(f',"{END_MARKER}":0}}')))
+    return F.when(t.startswith("{") & t.endswith("}"), t)
+
+
+def _wrapped(record: Column) -> Column:
+    quoted = F.regexp_replace(record, _NUMBER, '$1"$2"')
+    return F.concat(F.lit('{"record":'), quoted, F.lit(f',"{END_MARKER}":0}}'))
 
 
 def with_car_record(df: DataFrame, line: str = "json_line") -> DataFrame:
@@ -74,20 +81,20 @@ def with_car_record(df: DataFrame, line: str = "json_line") -> DataFrame:
     instead of copying the JSON parse into itself; each line is parsed once
     per schema.
     """
-    wrapped = df.select("*", _wrapped(F.col(line)).alias("_wrapped"))
-    w = F.col("_wrapped")
+    wrapped = df.select("*", _object(F.col(line)).alias("_line"))
+    w = F.col("_line")
     parsed = wrapped.select(
         *[F.col(f"`{c}`") for c in df.columns],
         F.inline(F.array(F.struct(
-            F.from_json(w, _RECORD_SCHEMA, _JSON_OPTIONS).alias("_record"),
-            F.from_json(w, _KEYS_SCHEMA, _JSON_OPTIONS).alias("_keyed"),
+            F.from_json(_wrapped(w), _RECORD_SCHEMA, _JSON_OPTIONS).alias("_record"),
+            F.from_json(F.concat(F.lit("["), w, F.lit("]")), _KEYS_SCHEMA, _JSON_OPTIONS).alias("_keyed"),
         ))),
     )
     rec, keyed = F.col("_record"), F.col("_keyed")
     valid = F.coalesce(
-        keyed["record"].isNotNull() & keyed[END_MARKER].isNotNull() & rec["record"].isNotNull(), F.lit(False)
+        (F.size(keyed) == 1) & F.get(keyed, 0).isNotNull() & rec["record"].isNotNull() & rec[END_MARKER].isNotNull(), F.lit(False)
     )
-    keys = F.map_keys(keyed["record"])
+    keys = F.map_keys(F.get(keyed, 0))
 
     def field(name: str) -> Column:
         return F.when(~valid, F.lit(None)).when(F.array_contains(keys, name), rec["record"][name]).otherwise(F.lit(""))
@@ -148,7 +155,7 @@ def _as_text(found: dict, key: str) -> str | None:
         return "false"
     if isinstance(value, list):
         return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=False)
-    return value
+    return value.encode("utf-8", "replace").decode()  # half a surrogate pair is no text
 
 
 class _Object(list):

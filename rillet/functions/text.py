@@ -56,11 +56,6 @@ def split_pieces(line: Column | str) -> Column:
     return F.split(lower_line(line), SEPARATOR_RUN)
 
 
-def token_array(line: Column | str) -> Column:
-    """Array of the tokens of a line; empty for empty or blank lines, null for null."""
-    return F.array_remove(split_pieces(line), "")
-
-
 def explode_tokens(df: DataFrame, line: str, token: str, *keep: str) -> DataFrame:
     """One row per token occurrence of ``line``, carrying the ``keep`` columns.
 

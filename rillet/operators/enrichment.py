@@ -6,10 +6,9 @@ Parsing follows :mod:`rillet.functions.json_record`; the join compares
 is not ``'7'``) and a null never matches.  Repeated dimension keys multiply
 rows, as an inner join does.
 
-The dimension is joined by broadcast only when its row count, checked at
-run time, is below :data:`BROADCAST_MAX_ROWS`; a larger dimension goes
-through a shuffled join, where adaptive execution splits the hot ``attr``
-value (about a tenth of all facts) over several tasks.
+Spark chooses how to join by the size of the dimension in bytes; in a
+shuffled join, adaptive execution splits the hot ``attr`` value (about a tenth
+of all facts) over several tasks.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from rillet.functions.json_record import key_set, with_car_record
 from rillet.operators.partitioning import spread
 
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def parse_facts(facts: DataFrame, line: str = "json_line") -> DataFrame:
     """Add ``valid``, ``car``, ``attr`` and ``keys`` columns to the facts."""
@@ -51,16 +48,10 @@ def _dimension(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("attr_key").isNotNull()).select("attr_key", "attr_value")
 
 
-def sized_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The dimension, marked for broadcast only if it holds at most ``max_rows`` rows."""
-    rows = dim.count()
-    return F.broadcast(dim) if rows <= max_rows else dim
-
-
 def dimension_join(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """(fact_id, car, attr, attr_value) for each matching (record, dimension row)."""
     records = valid_records(facts).select("fact_id", "car", "attr")
-    d = sized_dimension(_dimension(dim))
+    d = _dimension(dim)
     return records.join(d, records["attr"] == d["attr_key"], "inner").select(
         "fact_id", "car", "attr", "attr_value"
     )
@@ -74,7 +65,7 @@ def json_enrichment(facts: DataFrame, dim: DataFrame) -> DataFrame:
 def unmatched_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """(fact_id, car, attr) of valid records that match no dimension key."""
     records = valid_records(facts).select("fact_id", "car", "attr")
-    d = sized_dimension(_dimension(dim).select("attr_key"))
+    d = _dimension(dim).select("attr_key")
     return records.join(d, records["attr"] == d["attr_key"], "left_anti")
 
 

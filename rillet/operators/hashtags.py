@@ -88,18 +88,14 @@ def hashtag_counts(posts: DataFrame, line: str = "line") -> DataFrame:
 def top_hashtags(posts: DataFrame, k: int = 10, line: str = "line") -> DataFrame:
     """Hashtags of rank <= k by count, ties at the cut kept.
 
-    rank = 1 + number of hashtags with a strictly greater count.  The k-th
-    largest count is found with a distributed top-k (each task keeps its k
-    best before the merge) and used as a scalar threshold, so only the
-    winners and their ties reach the final single-partition ranking.
+    rank = 1 + number of hashtags with a strictly greater count.  Only the k
+    largest distinct counts are ranked, so any number of ties costs nothing.
     """
     counts = hashtag_counts(posts, line)
-    threshold = counts.orderBy(F.col("count").desc()).limit(k).agg(F.min("count")).scalar()
-    winners = counts.filter(F.col("count") >= threshold)
-    return winners.select(
-        "hashtag", "count",
-        F.rank().over(Window.orderBy(F.col("count").desc())).cast("int").alias("rank"),
-    )
+    best = counts.groupBy("count").agg(F.count(F.lit(1)).alias("tags")).orderBy(F.col("count").desc()).limit(k)
+    greater = Window.orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = best.select("count", (F.coalesce(F.sum("tags").over(greater), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(F.broadcast(ranks.filter(F.col("rank") <= k)), "count").select("hashtag", "count", "rank")
 
 
 def hashtag_author_reach(posts: DataFrame, line: str = "line") -> DataFrame:

@@ -8,12 +8,15 @@ serves any number of statistics.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Six-decimal values summed exactly: unscaled integers up to 10^24.
-EXACT_VALUE = T.DecimalType(24, 6)
+# Six-decimal values summed exactly: unscaled integers up to 10^28.
+EXACT_VALUE = T.DecimalType(28, 6)
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 QUANTILE_ACCURACY = 10_000
 
@@ -66,17 +69,20 @@ def exact_decimal(c: Column | str) -> Column:
     return F.bround(c, 6).cast(EXACT_VALUE)
 
 
+@F.pandas_udf(T.DoubleType())
+def _quotient(total: pd.Series, n: pd.Series) -> pd.Series:
+    """total / n, rounded once to the nearest double; null for no rows."""
+    return pd.Series([float(Fraction(t) / int(k)) if k else None for t, k in zip(total, n)], dtype="float64")
+
+
 def exact_mean(c: str) -> Column:
     """Exact decimal sum / count, rounded once to a double.
 
     Decimal sums are associative, so the result is the same bit for bit
-    whatever the partitioning or the order of rows.  The sum is held as
-    decimal(24, 6) (magnitudes below 10^18) so that the quotient keeps 20
-    decimals, more than a double can tell apart.
+    whatever the partitioning or the order of rows.  Only the one result row
+    is divided outside Spark's decimals, which would keep too few digits.
     """
-    total = F.sum(exact_decimal(c)).cast(EXACT_VALUE)
-    n = F.count(c)
-    return F.when(n > 0, (total / n.cast(T.DecimalType(19, 0))).cast("double"))
+    return _quotient(F.sum(exact_decimal(c)), F.count(c))
 
 
 def exact_column_means(df: DataFrame, columns: tuple[str, ...] = ("col0", "col1")) -> DataFrame:

@@ -100,12 +100,3 @@ def approx_distinct_words(lines: DataFrame, line: str = "line", rsd: float = 0.0
     return explode_tokens(spread(lines.select(line)), line, "word").agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words_estimate")
     )
-
-
-def merge_word_counts(current: DataFrame, increment: DataFrame) -> DataFrame:
-    """Full recount from a counts table and the counts of an increment."""
-    return (
-        current.unionByName(increment)
-        .groupBy("word")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )

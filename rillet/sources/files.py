@@ -6,7 +6,7 @@ field; quotes are doubled (RFC 4180) rather than backslash-escaped; leading
 and trailing spaces are kept; values may span lines.  Reading is strict
 (``FAILFAST``): a malformed line stops the job instead of turning into nulls.
 
-Values spanning lines force ``multiLine`` reading, which reads each CSV file
+Text values that span lines force ``multiLine`` reading, which reads each CSV file
 in one task; writers therefore keep the partitioning of the data they write,
 so a large table lands as many files and reads back in parallel.
 """
@@ -31,17 +31,22 @@ CSV_READ_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     # An unquoted empty field comes back from the parser as this marker and is
     # turned into null; a quoted empty field stays an empty string.
-    "nullValue": "\u0000",
+    "nullValue": "\u0000null\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
     "mode": "FAILFAST",
 }
 
 
+def _read_options(schema: str) -> dict[str, str]:
+    """Only text can span lines; files of numbers alone stay splittable."""
+    return {**CSV_READ_OPTIONS, "multiLine": str("STRING" in schema.upper()).lower()}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a headerless CSV folder that :func:`read_csv` reads back equal."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
@@ -49,18 +54,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headerless CSV folder with a declared schema; malformed lines fail."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_read_options(schema)).csv(path)
 
 
 def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
-    """Write one string column as a text folder, one value per line; nulls are skipped.
+    """Write one string column as a text folder, cut at every line break; nulls are skipped.
 
-    A value that already ends in a line break (LF, CR LF or CR) is written
-    without it, since the writer ends every value with a line break anyway;
-    otherwise the reader would find an extra empty line.
+    A line break (LF, CR LF or CR) at the very end of a value closes its last
+    line and opens no further one.
     """
     value = F.regexp_replace(F.col(column), r"(?:\r\n|\r|\n)\z", "")
-    df.select(value.alias("value")).filter(F.col("value").isNotNull()).write.mode(mode).text(path)
+    df.select(F.explode(F.split(value, r"\r\n|\r|\n", -1)).alias("value")).write.mode(mode).text(path)
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
@@ -84,7 +88,7 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema: str) -
     so later queries read it by name (``spark.table(name)`` or SQL).
     """
     options = ", ".join(
-        f"{key} '{_sql_escape(value)}'" for key, value in {**CSV_READ_OPTIONS, "path": path}.items()
+        f"{key} '{_sql_escape(value)}'" for key, value in {**_read_options(schema), "path": path}.items()
     )
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({schema}) USING csv OPTIONS ({options})")
 

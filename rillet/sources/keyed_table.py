@@ -38,8 +38,10 @@ class KeyedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path())
-        except AnalysisException:  # no commit yet: the log folder does not exist
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit yet
 
     def _last_version(self) -> int:
         log = self._commits()
@@ -63,6 +65,11 @@ class KeyedTable:
         log = self._commits()
         return log is not None and log.filter(F.col("merge_id") == merge_id).limit(1).count() > 0
 
+    def written_by_others(self, prefix: str) -> bool:
+        """Whether a merge is committed whose id does not start with ``prefix``."""
+        log = self._commits()
+        return log is not None and log.filter(~F.col("merge_id").startswith(prefix)).limit(1).count() > 0
+
     # -- writing -----------------------------------------------------------
     def _commit(self, new_table: DataFrame, merge_id: str) -> bool:
         if self.applied(merge_id):

@@ -65,9 +65,17 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
 
 # ---- running counts --------------------------------------------------------
 
+def _stream_id(batch: DataFrame) -> str:
+    """The id of the running stream; it is kept in the checkpoint and so survives restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _publish_rows(table: KeyedTable):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace_rows(batch, f"batch-{batch_id}")
+        stream = _stream_id(batch)
+        if table.written_by_others(stream):
+            raise ValueError(f"{table.path} holds the running totals of another stream; use its checkpoint or a new target.")
+        table.replace_rows(batch, f"{stream}-{batch_id}")
 
     return publish
 
@@ -102,7 +110,7 @@ def stream_upsert_hashtag_counts(posts: DataFrame, target: str, checkpoint: str)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counts = hashtags.hashtag_counts(batch)
-        table.add_counts(counts, "count", f"batch-{batch_id}")
+        table.add_counts(counts, "count", f"{_stream_id(batch)}-{batch_id}")
 
     run_to_end(posts.writeStream.foreachBatch(merge), checkpoint)
     return table
@@ -120,7 +128,7 @@ def stream_column_means(readings: DataFrame, target: str, checkpoint: str) -> Ke
         means = batch.select(
             (F.col("s0") / F.col("n0")).alias("mean_col0"), (F.col("s1") / F.col("n1")).alias("mean_col1")
         )
-        table.replace_all(means, f"batch-{batch_id}")
+        table.replace_all(means, f"{_stream_id(batch)}-{batch_id}")
 
     run_to_end(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return table

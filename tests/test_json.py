@@ -121,7 +121,28 @@ def test_report_lines(spark):
     assert got == ["This  is blue", "This dodge is red", "This x is "]
 
 
-@pytest.mark.parametrize("line", ['{"car":"a","attr":1e2}'])
-def test_number_text_normalisation_is_documented(spark, line):
-    r = enrichment.json_extract(facts_df(spark, [line])).first()
-    assert r.valid and r.attr == "100.0"
+@pytest.mark.parametrize("number", ["1e2", "1.10", "-0", "0.00001", "12345678901234567890.123456789", "7.0"])
+def test_numbers_keep_their_text(spark, number):
+    r = enrichment.json_extract(facts_df(spark, [f'{{"car":"a 1.50","attr":{number}}}'])).first()
+    assert (r.valid, r.car, r.attr) == (True, "a 1.50", number)
+
+
+@pytest.mark.parametrize("line", [
+    '{"car":"a","attr":1},"k":{}', '{"car":"a","attr":1},"record":{"car":"b","attr":2}', '{1:2}', '{"car":"a"},{"car":"b"}',
+])
+def test_text_after_the_closing_brace_is_malformed(spark, line):
+    assert not enrichment.json_extract(facts_df(spark, [line])).first().valid
+
+
+def test_join_needs_no_broadcast(spark):
+    facts = facts_df(spark, ['{"car":"a","attr":1}', '{"car":"b","attr":9}'])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [tuple(r) for r in enrichment.json_enrichment(facts, dim_df(spark)).collect()] == [("a", "red")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_row_function_survives_half_a_surrogate_pair():
+    assert parse_car_line('{"car":"\\ud83d","attr":1}') == ("?", "1")
