@@ -16,9 +16,9 @@ from rillet.llm import bpe, decontamination, near_duplicates, neighbours, person
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, at int, w string"
 
 
-def prose(seed: int, n: int, syllables: str = "ka to mi ren sol va du pe", least: int = 1) -> str:
+def prose(seed: int, n: int, syllables: str = "ka to mi ren sol va du pe") -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(syllables.split(), k=draw.randint(least, 4))) for _ in range(n))
+    return " ".join("".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(n))
 
 
 @pytest.fixture(scope="module")
@@ -93,10 +93,13 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty):
 
 
 def test_suffix_tree_beats_word_frequencies_on_unseen_text(spark, docs, empty):
-    # With so many possible words most are new, and only their spelling tells that they are likely.
-    parts = "ka to mi ren sol va du pe lor bin tas gul"
-    training = spark.createDataFrame([(i, prose(i, 80, parts, 3)) for i in range(400)], "doc_id bigint, text string")
-    unseen = spark.createDataFrame([(i, prose(i, 80, parts, 3)) for i in range(900, 940)], "doc_id bigint, text string")
+    # Most words are new, and only their spelling tells that they are likely.
+    def made_up(seed: int) -> str:
+        draw = random.Random(seed)
+        return "".join(draw.choice("ka to mi ren sol va du pe lor bin tas gul".split()) + " " * (draw.random() < 0.25) for _ in range(300))
+
+    training = spark.createDataFrame([(i, made_up(i)) for i in range(400)], "doc_id bigint, text string")
+    unseen = spark.createDataFrame([(i, made_up(i)) for i in range(900, 940)], "doc_id bigint, text string")
     rows = suffix_tree.score_texts(unseen, training).collect()
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
     odd = {r["doc_id"]: r for r in suffix_tree.score_texts(docs, training).collect()}
