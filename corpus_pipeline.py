@@ -19,6 +19,11 @@ from rillet.sources.tables import table_path
 from rillet.sources.workspace import stored
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Let ``n_chars`` follow a changed text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
@@ -33,12 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of the benchmark out of the texts."""
-    return decontamination.remove_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return _recounted(decontamination.remove_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return personal_data.redact(docs)
+    return _recounted(personal_data.redact(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
