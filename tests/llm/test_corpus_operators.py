@@ -92,8 +92,8 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     assert near_duplicates.duplicate_groups(empty).count() == 0
 
 
-def test_suffix_tree_beats_word_frequencies_on_unseen_text(spark, docs, empty):
-    # Most words are new, and only their spelling tells that they are likely.
+def test_suffix_tree_comes_close_to_the_source_of_unseen_text(spark, docs, empty):
+    # The probability of each text is known: one of 12 syllables, each followed by a space one time in four.
     def made_up(seed: int) -> str:
         draw = random.Random(seed)
         return "".join(draw.choice("ka to mi ren sol va du pe lor bin tas gul".split()) + " " * (draw.random() < 0.25) for _ in range(300))
@@ -101,7 +101,9 @@ def test_suffix_tree_beats_word_frequencies_on_unseen_text(spark, docs, empty):
     training = spark.createDataFrame([(i, made_up(i)) for i in range(400)], "doc_id bigint, text string")
     unseen = spark.createDataFrame([(i, made_up(i)) for i in range(900, 940)], "doc_id bigint, text string")
     rows = suffix_tree.score_texts(unseen, training).collect()
-    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+    spaces = sum(made_up(i).count(" ") for i in range(900, 940))
+    true = 40 * 300 * np.log10(1 / 12) + spaces * np.log10(0.25) + (40 * 300 - spaces) * np.log10(0.75)
+    assert 1.03 * true < sum(r["score"] for r in rows) < 0.99 * true
     odd = {r["doc_id"]: r for r in suffix_tree.score_texts(docs, training).collect()}
     assert len(odd) == docs.count() and odd[0]["n_tokens"] == odd[1]["n_tokens"] == odd[2]["n_tokens"] == 1
     assert all(np.isfinite(r["score"]) for r in odd.values())
