@@ -13,7 +13,7 @@ of all facts) over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.json_record import key_set, with_car_record
@@ -48,18 +48,19 @@ def _dimension(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("attr_key").isNotNull()).select("attr_key", "attr_value")
 
 
+def _matched(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    records, d = valid_records(facts), _dimension(dim)
+    return records.join(d, records["attr"] == d["attr_key"], "inner")
+
+
 def dimension_join(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """(fact_id, car, attr, attr_value) for each matching (record, dimension row)."""
-    records = valid_records(facts).select("fact_id", "car", "attr")
-    d = _dimension(dim)
-    return records.join(d, records["attr"] == d["attr_key"], "inner").select(
-        "fact_id", "car", "attr", "attr_value"
-    )
+    return _matched(facts, dim).select("fact_id", "car", "attr", "attr_value")
 
 
 def json_enrichment(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """(car, attr_value): the enriched records."""
-    return dimension_join(facts, dim).select("car", "attr_value")
+    """(car, attr_value): the enriched records; only the column ``json_line`` is needed."""
+    return _matched(facts, dim).select("car", "attr_value")
 
 
 def unmatched_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -99,3 +100,43 @@ def enrichment_lines(enriched: DataFrame) -> DataFrame:
             F.lit("This "), F.coalesce("car", F.lit("")), F.lit(" is "), F.coalesce("attr_value", F.lit(""))
         ).alias("line")
     )
+
+
+def source_file_quality(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """(source_file, rows, malformed, unmatched): the faults of each delivered file.
+
+    Rows are counted per file and attr before the join, so a frequent attr
+    crosses the network a few times only.
+    """
+    counts = parse_facts(facts).groupBy("source_file", "valid", "attr").agg(F.count(F.lit(1)).alias("n"))
+    keys = _dimension(dim).select("attr_key").distinct()
+    marked = counts.join(keys, counts["attr"] == keys["attr_key"], "left")
+    lost = F.col("valid") & F.col("attr_key").isNull()
+    return marked.groupBy("source_file").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~F.col("valid"), F.col("n")).otherwise(0)).alias("malformed"),
+        F.sum(F.when(lost, F.col("n")).otherwise(0)).alias("unmatched"),
+    )
+
+
+def whole_number(text: str) -> Column:
+    """The digits of a text that means a whole number, without leading zeros; else null."""
+    return F.nullif(F.regexp_extract(text, r"\A *0*([0-9]+)(?:\.0+)? *\z", 1), F.lit(""))
+
+
+def attr_key_repairs(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """(attr, records, suggested_key) for each attr value without a dimension row.
+
+    The suggestion is the shortest key that means the same whole number, then
+    the first in code-point order.  Values that mean none are joined under a
+    key of their own instead of all under null.
+    """
+    keys = _dimension(dim).select("attr_key").distinct()
+    attrs = valid_records(facts).filter(F.col("attr").isNotNull()).groupBy("attr").agg(F.count(F.lit(1)).alias("records"))
+    missing = attrs.join(keys, attrs["attr"] == keys["attr_key"], "left_anti")
+    missing = missing.withColumn("number", F.coalesce(whole_number("attr"), F.concat(F.lit("="), "attr")))
+    shortest = F.min(F.struct(F.length("attr_key").alias("size"), "attr_key"))["attr_key"]
+    known = keys.withColumn("number", whole_number("attr_key")).filter(F.col("number").isNotNull())
+    return missing.join(known.groupBy("number").agg(shortest.alias("suggested_key")), "number", "left").select(
+        "attr", "records", "suggested_key"
+    )

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rillet.functions.timeparts import utc_day
+from rillet.functions.timeparts import MICROS_PER_HOUR, day_start, hour_start, utc_day, utc_hour
 from rillet.operators.partitioning import spread
 from rillet.functions.text import (
-    duckdb_tokens, explode_tokens, hashtag_array, is_hashtag, may_hold_hashtag,
+    HASHTAG_PATTERN, duckdb_tokens, explode_tokens, hashtag_array, is_hashtag, may_hold_hashtag,
 )
 
 _DUCK_TAGS = f"""
@@ -71,6 +71,36 @@ c AS (
 SELECT hashtag, recent, previous, recent / (previous + 1) AS growth FROM c WHERE recent >= 20
 """
 
+RELATED_HASHTAGS_SQL = f"""
+WITH p AS ({HASHTAG_COOCCURRENCE_SQL}), u AS ({HASHTAG_AUTHOR_REACH_SQL}),
+b AS (SELECT tag_a AS hashtag, tag_b AS related, posts FROM p UNION ALL SELECT tag_b, tag_a, posts FROM p),
+o AS (SELECT b.*, b.posts / (x.posts + y.posts - b.posts) AS overlap
+      FROM b JOIN u x ON x.hashtag = b.hashtag JOIN u y ON y.hashtag = b.related)
+SELECT hashtag, related, CAST(row_number() OVER (PARTITION BY hashtag ORDER BY overlap DESC, posts DESC, related) AS INTEGER) AS rank,
+       posts AS shared_posts, overlap
+FROM o QUALIFY rank <= 5
+"""
+
+AUTHOR_HASHTAG_SPREAD_SQL = f"""
+WITH t AS (SELECT author_id, post_id, hashtag FROM ({_DUCK_TAGS}) WHERE starts_with(hashtag, '#')),
+a AS (SELECT author_id, count(DISTINCT post_id) AS posts FROM posts GROUP BY 1),
+g AS (SELECT author_id, count(DISTINCT hashtag) AS tags, count(DISTINCT post_id) AS tagged FROM t GROUP BY 1)
+SELECT author_id, posts, coalesce(tags, 0) AS distinct_hashtags, coalesce(tagged, 0) / posts AS tagged_share
+FROM a LEFT JOIN g USING (author_id)
+"""
+
+LATE_ARRIVAL_HASHTAGS_SQL = f"""
+WITH w AS (
+  SELECT *, max(posted_at) OVER (ORDER BY ingested_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+            - INTERVAL 2 HOUR AS watermark FROM posts
+),
+t AS (SELECT date_trunc('hour', posted_at) AS hour, watermark, unnest({duckdb_tokens('line')}) AS hashtag FROM w)
+SELECT hour::TIMESTAMP AS hour_start, count(*) AS hashtags,
+       count(*) FILTER (WHERE hour + INTERVAL 1 HOUR <= watermark) AS dropped,
+       count(*) FILTER (WHERE hour + INTERVAL 1 HOUR <= watermark) / count(*) AS dropped_share
+FROM t WHERE starts_with(hashtag, '#') GROUP BY hour
+"""
+
 
 def hashtag_tokens(posts: DataFrame, line: str = "line", *keep: str) -> DataFrame:
     """One row per hashtag occurrence, column ``hashtag``, with ``keep`` columns."""
@@ -111,9 +141,9 @@ def hashtag_cooccurrence(posts: DataFrame, line: str = "line") -> DataFrame:
     """(tag_a, tag_b, posts) for pairs of distinct hashtags used in one post.
 
     Each post's distinct, sorted hashtags are computed in place (no shuffle);
-    only posts with two or more tags are de-duplicated, and the
-    pairs of that one post are listed from its sorted array, so no join and
-    no pairing across posts is needed.
+    only posts with two or more tags are de-duplicated, and each tag is paired
+    with those after it in the post's sorted array, so no join is needed and
+    the pairs of a post are never held together.
     """
     tags = F.array_sort(F.array_distinct(hashtag_array(line)))
     per_post = (
@@ -124,18 +154,73 @@ def hashtag_cooccurrence(posts: DataFrame, line: str = "line") -> DataFrame:
         # so a plain distinct (a hash aggregate, no sort) keeps one per post.
         .distinct()
     )
-    pairs = F.flatten(
-        F.transform(
-            "tags",
-            lambda a, i: F.transform(
-                F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))
-            ),
-        )
+    firsts = per_post.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def related_hashtags(posts: DataFrame, k: int = 5, line: str = "line") -> DataFrame:
+    """(hashtag, related, rank, shared_posts, overlap): the ``k`` tags whose posts overlap most.
+
+    Overlap is the number of posts with both tags over that of posts with
+    either.  Ties go to more shared posts, then to the smaller tag.
+    """
+    uses = hashtag_tokens(posts, line, "post_id").distinct().groupBy("hashtag").agg(F.count(F.lit(1)).alias("uses"))
+    pairs = hashtag_cooccurrence(posts, line)
+    pairs = pairs.join(uses.toDF("tag_a", "uses_a"), "tag_a").join(uses.toDF("tag_b", "uses_b"), "tag_b")
+    overlap = F.col("posts") / (F.col("uses_a") + F.col("uses_b") - F.col("posts"))
+    found = pairs.select("tag_a", "tag_b", F.col("posts").alias("shared_posts"), overlap.alias("overlap"))
+    both = found.toDF("hashtag", "related", "shared_posts", "overlap").unionByName(
+        found.toDF("related", "hashtag", "shared_posts", "overlap")
     )
-    return (
-        per_post.select(F.inline(pairs))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count(F.lit(1)).alias("posts"))
+    best = Window.partitionBy("hashtag").orderBy(F.desc("overlap"), F.desc("shared_posts"), "related")
+    ranked = both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("hashtag", "related", "rank", "shared_posts", "overlap")
+
+
+def author_hashtag_spread(posts: DataFrame, line: str = "line") -> DataFrame:
+    """(author_id, posts, distinct_hashtags, tagged_share) over distinct posts.
+
+    Posts and tags are de-duplicated before they are counted, so the author
+    of a tenth of all posts is spread over many tasks.
+    """
+    tagged = F.coalesce(F.col(line).rlike(HASHTAG_PATTERN), F.lit(False))
+    written = (
+        posts.select("author_id", "post_id", tagged.alias("tagged")).distinct()
+        .groupBy("author_id").agg(F.count(F.lit(1)).alias("posts"), F.count_if("tagged").alias("tagged"))
+    )
+    tags = hashtag_tokens(posts, line, "author_id").distinct().groupBy("author_id").agg(F.count(F.lit(1)).alias("tags"))
+    return written.join(tags, "author_id", "left").select(
+        "author_id", "posts", F.coalesce("tags", F.lit(0)).alias("distinct_hashtags"),
+        (F.col("tagged") / F.col("posts")).alias("tagged_share"),
+    )
+
+
+def late_arrival_hashtags(posts: DataFrame, delay_minutes: int = 120, line: str = "line") -> DataFrame:
+    """(hour_start, hashtags, dropped, dropped_share) per UTC hour of posting.
+
+    A stream whose watermark trails the latest posting time by the delay
+    drops a row once an earlier arrival was posted ``delay_minutes`` or more
+    after the end of the row's hour.  The first such arrival is found per
+    hour, so only one row per hour of the covered time is ever ordered.
+    """
+    delayed = F.floor((F.unix_micros("posted_at") - F.lit(delay_minutes * 60_000_000)) / F.lit(MICROS_PER_HOUR))
+    closing = posts.groupBy((delayed - 1).alias("hour")).agg(F.min("ingested_at").alias("closed_at"))
+    hours = posts.select(utc_hour("posted_at").alias("hour")).distinct().withColumn("closed_at", F.lit(None).cast("timestamp"))
+    later = Window.orderBy("hour").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    closed = (
+        closing.unionByName(hours).groupBy("hour").agg(F.min("closed_at").alias("closed_at"))
+        .select("hour", F.min("closed_at").over(later).alias("closed_at"))
+    )
+    tags = spread(posts.filter(may_hold_hashtag(line)).select("posted_at", "ingested_at", line)).select(
+        utc_hour("posted_at").alias("hour"), "ingested_at", F.size(hashtag_array(line)).alias("tags")
+    )
+    late = F.when(F.col("ingested_at") > F.col("closed_at"), F.col("tags")).otherwise(0)
+    counts = tags.filter("tags > 0").join(closed, "hour").groupBy("hour").agg(
+        F.sum("tags").alias("hashtags"), F.sum(late).alias("dropped")
+    )
+    return counts.select(
+        hour_start("hour").alias("hour_start"), "hashtags", "dropped", (F.col("dropped") / F.col("hashtags")).alias("dropped_share")
     )
 
 
@@ -168,15 +253,15 @@ def rising_hashtags(
 ) -> DataFrame:
     """Hashtag counts of the last ``days`` UTC days against the ``days`` before.
 
-    The latest day D is a scalar subquery over the posting times; recent
+    The bounds are scalar subqueries over the posting times, compared with the
+    time itself so that the scan can skip older files.  With the latest day D, recent
     counts days D-6..D, previous days D-13..D-7, and growth is
     recent / (previous + 1).  Only tags with ``recent >= min_recent`` are kept.
     """
-    last_day = posts.agg(F.max(utc_day(time_col))).scalar()
-    tags = hashtag_tokens(
-        posts.filter(utc_day(time_col) >= F.date_sub(last_day, 2 * days - 1)), line, time_col
-    ).withColumn("day", utc_day(time_col))
-    recent = F.col("day") >= F.date_sub(last_day, days - 1)
+    last_day = F.max(utc_day(time_col))
+    start, middle = (posts.agg(day_start(F.date_sub(last_day, n * days - 1))).scalar() for n in (2, 1))
+    tags = hashtag_tokens(posts.filter(F.col(time_col) >= start), line, time_col)
+    recent = F.col(time_col) >= middle
     counts = tags.groupBy("hashtag").agg(
         F.count(F.when(recent, True)).alias("recent"),
         F.count(F.when(~recent, True)).alias("previous"),

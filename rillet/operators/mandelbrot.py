@@ -49,8 +49,8 @@ def _axis(lo: str, hi: str, idx: str) -> Column:
     return F.bround(value, 6)
 
 
-def generate_grid(specs: DataFrame) -> DataFrame:
-    """(grid_id, real_part, imag_part): n*n points for every valid request.
+def _indexed_grid(specs: DataFrame) -> DataFrame:
+    """n*n points for every valid request, with their column ``j`` and level ``k``.
 
     Coordinate j is lo + j * ((hi - lo) / (n - 1)), rounded to six decimals
     half to even; n = 1 gives the low ends; a reversed range runs downward.
@@ -62,12 +62,25 @@ def generate_grid(specs: DataFrame) -> DataFrame:
     lines = lines.repartition(compute_partitions(specs))
     points = lines.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
     return points.select(
-        "grid_id",
+        "grid_id", "n", "j", "k",
         _axis("re_lo", "re_hi", "j").alias("real_part"),
         _axis("im_lo", "im_hi", "k").alias("imag_part"),
     )
 
 
+def generate_grid(specs: DataFrame) -> DataFrame:
+    """(grid_id, real_part, imag_part): the candidate points of every valid request."""
+    return _indexed_grid(specs).select("grid_id", "real_part", "imag_part")
+
+
+def mandelbrot_picture(specs: DataFrame, method: str = "vectorized") -> DataFrame:
+    """(grid_id, line, text): each request drawn from the top, ``*`` for points inside the set."""
+    points = classify(_indexed_grid(specs), method=method)
+    mark = F.when(F.col("outcome").isin(*INSIDE), "*").otherwise(".")
+    marks = F.array_sort(F.collect_list(F.struct("j", mark.alias("mark"))))
+    return points.groupBy("grid_id", (F.col("n") - 1 - F.col("k")).alias("line")).agg(F.array_join(marks["mark"], "").alias("text"))
+
+
 def inside(df: DataFrame) -> DataFrame:
     return df.filter(F.col("outcome").isin(*INSIDE))
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.timeparts import hour_start, utc_hour
+
 # Six-decimal values summed exactly: unscaled integers up to 10^28.
 EXACT_VALUE = T.DecimalType(28, 6)
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -42,6 +44,23 @@ SELECT CAST(sum(round_even(col0, 6)::DECIMAL(24, 6)) AS DOUBLE) / count(col0) AS
 FROM readings
 """
 
+BATCH_DRIFT_SQL = """
+WITH v AS (SELECT batch_id, 'col0' AS "column", col0 AS x FROM readings UNION ALL SELECT batch_id, 'col1', col1 FROM readings),
+o AS (SELECT "column", avg(x) AS overall_mean, stddev_samp(x) AS overall_stddev FROM v GROUP BY 1)
+SELECT batch_id, "column", count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev,
+       any_value(overall_mean) AS overall_mean, any_value(overall_stddev) AS overall_stddev
+FROM v JOIN o USING ("column") GROUP BY 1, 2
+"""
+
+READING_TIMELINE_SQL = """
+WITH r AS (SELECT date_trunc('hour', taken_at::TIMESTAMP) AS hour, col0, col1 FROM readings),
+h AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour_start FROM r)
+SELECT hour_start, count(hour) FILTER (WHERE hour = hour_start) AS readings,
+       avg(col0) FILTER (WHERE hour = hour_start) AS mean_col0, avg(col1) FILTER (WHERE hour = hour_start) AS mean_col1,
+       avg(col0) AS day_mean_col0, avg(col1) AS day_mean_col1
+FROM h LEFT JOIN r ON hour BETWEEN hour_start - INTERVAL 23 HOUR AND hour_start GROUP BY hour_start
+"""
+
 # A good sample line: two decimal numbers separated by one comma, nothing else.
 NUMBER_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 GOOD_LINE_PATTERN = rf"\A({NUMBER_PATTERN}),({NUMBER_PATTERN})\z"
@@ -124,6 +143,40 @@ def reading_stats(df: DataFrame, columns: tuple[str, ...] = ("col0", "col1")) ->
     return wide.select(F.inline(rows))
 
 
+def batch_drift(df: DataFrame, columns: tuple[str, ...] = ("col0", "col1"), key: str = "batch_id") -> DataFrame:
+    """Two rows per batch: n, mean and deviation of each column beside those of all readings."""
+    batches = df.groupBy(key).agg(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"))
+        for c in columns
+    ]).alias("stats"))
+    overall = reading_stats(df, columns).select("column", F.col("mean").alias("overall_mean"), F.col("stddev").alias("overall_stddev"))
+    joined = batches.select(key, F.inline("stats")).join(F.broadcast(overall), "column")  # one row per column
+    return joined.select(key, "column", "n", "mean", "stddev", "overall_mean", "overall_stddev")
+
+
+def reading_timeline(df: DataFrame, columns: tuple[str, ...] = ("col0", "col1"), hours: int = 24) -> DataFrame:
+    """Means of each UTC hour and of the ``hours`` up to it, hours without readings included.
+
+    Readings are summed per hour first; only those sums, one row per hour of
+    the covered time, are put in order.
+    """
+    hour = utc_hour("taken_at")
+    sums = df.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), *[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.sum, F.count)]
+    )
+    every = df.agg(F.sequence(F.min(hour), F.max(hour)).alias("hours")).select(F.explode("hours").alias("hour"))
+    day = Window.orderBy("hour").rangeBetween(1 - hours, Window.currentRow)
+
+    def mean(c: str, total) -> Column:
+        return F.try_divide(total(F.col(f"sum_{c}")), total(F.col(f"count_{c}")))
+
+    return every.join(sums, "hour", "left").select(
+        hour_start("hour").alias("hour_start"), F.coalesce("readings", F.lit(0)).alias("readings"),
+        *[mean(c, lambda x: x).alias(f"mean_{c}") for c in columns],
+        *[mean(c, lambda x: F.sum(x).over(day)).alias(f"day_mean_{c}") for c in columns],
+    )
+
+
 def reading_quantiles(
     df: DataFrame,
     columns: tuple[str, ...] = ("col0", "col1"),

@@ -90,6 +90,18 @@ def rising_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.rising_hashtags(_posts(spark, root))
 
 
+def related_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.related_hashtags(_posts(spark, root))
+
+
+def author_hashtag_spread(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.author_hashtag_spread(_posts(spark, root))
+
+
+def late_arrival_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.late_arrival_hashtags(_posts(spark, root))
+
+
 def hashtag_report(spark: SparkSession, root: str) -> DataFrame:
     counts = hashtags.hashtag_counts(_posts(spark, root))
     lines = counts.select(F.concat(F.col("count").cast("string"), F.lit(","), "hashtag").alias("line"))
@@ -106,6 +118,10 @@ def author_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.author_activity(_posts(spark, root))
 
 
+def author_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.author_sessions(_posts(spark, root))
+
+
 def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return activity.arrival_lateness(_posts(spark, root))
 
@@ -154,6 +170,29 @@ def json_key_profile(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.json_key_profile(_facts(spark, root))
 
 
+def source_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.source_file_quality(_facts(spark, root), _dim(spark, root))
+
+
+def attr_key_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.attr_key_repairs(_facts(spark, root), _dim(spark, root))
+
+
+def file_enrichment(spark: SparkSession, root: str, delimiter: str = "|") -> DataFrame:
+    """The enrichment job on files: JSON lines as text, dimension and result as delimited text."""
+    lines, keys, result = (new_folder(spark, f"enrichment-{part}") for part in ("lines", "keys", "result"))
+    files.write_text(_facts(spark, root), "json_line", lines)
+    files.write_csv(_dim(spark, root), keys, delimiter=delimiter)
+    enrich_files(spark, lines, keys, result, delimiter)
+    return files.read_csv(spark, result, "car STRING, attr_value STRING", delimiter)
+
+
+def enrich_files(spark: SparkSession, lines: str, keys: str, output: str, delimiter: str = ",") -> None:
+    """Read JSON lines from folder ``lines`` and the dimension from ``keys``; write (car, attr_value) to ``output``."""
+    dim = files.read_csv(spark, keys, "attr_key STRING, attr_value STRING", delimiter)
+    files.write_csv(enrichment.json_enrichment(files.read_json_lines(spark, lines), dim), output, delimiter=delimiter)
+
+
 def enrichment_report(spark: SparkSession, root: str) -> DataFrame:
     enriched = enrichment.json_enrichment(_facts(spark, root), _dim(spark, root))
     return _text_round_trip(spark, enrichment.enrichment_lines(enriched), "enrichment-report")
@@ -195,6 +234,14 @@ def reading_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.reading_quantiles(_readings(spark, root))
 
 
+def batch_drift(spark: SparkSession, root: str) -> DataFrame:
+    return stats.batch_drift(_readings(spark, root))
+
+
+def reading_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return stats.reading_timeline(_readings(spark, root))
+
+
 def means_report(spark: SparkSession, root: str) -> DataFrame:
     return _text_round_trip(spark, stats.means_report(_readings(spark, root)), "means-report")
 
@@ -205,10 +252,10 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return files.read_csv(spark, path, "col0 DOUBLE, col1 DOUBLE")
 
 
-def csv_means_ingest(spark: SparkSession, root: str) -> DataFrame:
+def csv_means_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Means of the good sample lines; the bad ones are written to ``quarantine``, a new folder."""
     lines = read_table(spark, root, "reading_lines")
-    quarantine = new_folder(spark, "bad-sample-lines")
-    stats.bad_sample_lines(lines).write.parquet(quarantine)
+    stats.bad_sample_lines(lines).write.parquet(quarantine or new_folder(spark, "bad-sample-lines"))
     return stats.csv_means_ingest(lines)
 
 
@@ -250,6 +297,10 @@ def mandelbrot_grid_summary(spark: SparkSession, root: str) -> DataFrame:
     return mandelbrot.mandelbrot_grid_summary(_specs(spark, root))
 
 
+def mandelbrot_picture(spark: SparkSession, root: str) -> DataFrame:
+    return mandelbrot.mandelbrot_picture(_specs(spark, root))
+
+
 def mandelbrot_report(spark: SparkSession, root: str) -> DataFrame:
     accepted = mandelbrot.mandelbrot_points(_points(spark, root))
     return _text_round_trip(spark, mandelbrot.point_report_lines(accepted), "mandelbrot-report")

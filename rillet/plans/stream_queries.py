@@ -1,7 +1,7 @@
 """The streaming jobs as functions of (spark, root) -> DataFrame.
 
-Each function streams a whole input table from ``root`` (in stored, that is
-arrival, order), runs the job to the end with its sink and checkpoint in
+Each function streams a whole input table from ``root`` (in stored
+order), runs the job to the end with its sink and checkpoint in
 fresh folders below the session's checkpoint folder, and returns the sink's
 final content as a batch DataFrame.
 """
@@ -40,6 +40,12 @@ def stream_upsert_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.stream_upsert_hashtag_counts(posts, target, checkpoint).current()
 
 
+def stream_clean_posts(spark: SparkSession, root: str) -> DataFrame:
+    target, checkpoint = _folders(spark, "stream-clean-posts")
+    jobs.stream_clean_posts(jobs.stream_table(spark, root, "posts"), target, checkpoint)
+    return jobs.read_clean_posts(spark, target).drop("batch")
+
+
 def stream_column_means(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = _folders(spark, "stream-means")
     return jobs.stream_column_means(jobs.stream_table(spark, root, "readings"), target, checkpoint).current()

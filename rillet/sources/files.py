@@ -47,14 +47,14 @@ def _read_options(schema: str) -> dict[str, str]:
     return {**CSV_READ_OPTIONS, "multiLine": str("STRING" in schema.upper()).lower()}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", delimiter: str = ",") -> None:
     """Write ``df`` as a headerless CSV folder that :func:`read_csv` reads back equal."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS, sep=delimiter).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, delimiter: str = ",") -> DataFrame:
     """Read a headerless CSV folder with a declared schema; malformed lines fail."""
-    return spark.read.schema(schema).options(**_read_options(schema)).csv(path)
+    return spark.read.schema(schema).options(**_read_options(schema), sep=delimiter).csv(path)
 
 
 def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:

@@ -26,17 +26,6 @@ SCHEMAS: dict[str, str] = {
     "word_tallies": "word STRING, count INT",
 }
 
-# Column that orders each table's rows by arrival, for stream replays.
-ARRIVAL_COLUMN: dict[str, str] = {
-    "posts": "ingested_at",
-    "car_facts": "received_at",
-    "readings": "taken_at",
-    "reading_lines": "line_id",
-    "plane_points": "point_id",
-    "word_tallies": "word",
-}
-
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

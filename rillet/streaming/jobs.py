@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -134,6 +135,33 @@ def stream_column_means(readings: DataFrame, target: str, checkpoint: str) -> Ke
     return table
 
 
+def stream_clean_posts(posts: DataFrame, target: str, checkpoint: str) -> None:
+    """Add each post to ``target`` once, however often and late it is delivered.
+
+    A micro-batch writes the posts that no other batch has written, in a
+    partition of its own, so a repeated batch replaces what it wrote before.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        name = f"{_stream_id(batch)}-{batch_id}"
+        fresh = batch.dropDuplicates(["post_id"])
+        known = read_clean_posts(batch.sparkSession, target)
+        if known is not None:
+            fresh = fresh.join(known.filter(F.col("batch") != name), "post_id", "left_anti")
+        fresh.select(batch.columns).write.mode("overwrite").parquet(os.path.join(target, f"batch={name}"))
+
+    run_to_end(posts.writeStream.foreachBatch(add), checkpoint)
+
+
+def read_clean_posts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The posts of a :func:`stream_clean_posts` target, with the ``batch`` of each; None before the first."""
+    try:
+        return spark.read.schema(f"{SCHEMAS['posts']}, batch STRING").parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 # ---- row-wise jobs with file sinks -----------------------------------------
 
 def stream_enrichment(facts: DataFrame, dim: DataFrame, target: str, checkpoint: str) -> None:
