@@ -3,10 +3,11 @@
 A text is its lower-cased words, each closed by a space and the last by an end
 mark.  The tree keeps a context only if the bytes that follow it are
 distributed differently from those after its shorter suffix; each distribution
-is smoothed by that of the suffix.  Contexts rarer than a fixed share of the
-corpus are left out, which bounds the tree whatever the size of the corpus.
-The tree is compiled to an automaton, so scoring is a table walk that NumPy
-takes for many pieces of text at once.
+is smoothed by that of the suffix.  What it takes to keep a context does not
+depend on the size of the corpus, so the tree grows with it and no machine
+holds it whole.  All contexts that end in the same three bytes are in one
+bucket.  The distinct windows of the training texts and of the texts to score
+meet there, and the answers go back to the texts.
 """
 
 from __future__ import annotations
@@ -16,27 +17,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.words import LOWER, NOT_SPACE, Words, slices, split_words, text_bytes
+from rillet.llm.words import LOWER, NOT_SPACE, Words, mix, slices, split_words, text_bytes
 from rillet.sources.workspace import stored
 
-#: Longest context, in bytes.
-DEPTH = 5
-#: Least share of all bytes for a context: DEPTH / RARE contexts at most.
-RARE = 5e-6
-#: Least gain in log-likelihood over the whole corpus for a context to be kept, and the weight of the suffix.
-GAIN, SMOOTH = 10.0, 5.0
+#: Longest context, in bytes: with the symbol after it, a window fills 64 bits.
+DEPTH = 7
+#: Contexts shorter than this are few, whatever the corpus, and go to every task.
+ROOT = 3
+BUCKETS = 2048
+#: Least occurrences of a context and least gain in log-likelihood over the whole corpus for it to be kept, and the weight of the suffix.
+LEAST, GAIN, SMOOTH = 10, 10.0, 5.0
 #: Words from this share of all words on are few and go to every task; the counts of others are joined.
 FREQUENT = 1e-6
 END, GAP = 10, 32
-BLOCK = 512
-WORD = DEPTH + 1  #: marks word counts among the counts of contexts
+#: Distinct windows that a task gathers before it passes them on.
+GATHERED = 4_000_000
 
 
-def symbols(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
-    """The symbols of all texts, each after DEPTH end marks; the first symbol and the end of each; and the words."""
+def symbols(part: pa.RecordBatch) -> tuple[np.ndarray, Words]:
+    """The symbols of all texts, each after DEPTH end marks and closed by one; and the words."""
     data, offsets = text_bytes(part["text"])
     data = LOWER[data]
     words = split_words(data, offsets)
@@ -55,7 +58,18 @@ def symbols(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, W
     starts = ends[first] - sizes[first] - 1
     inner[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
     out[inner] = data[NOT_SPACE[data]]
-    return out, starts, ends[units - 1], words
+    return out, words
+
+
+def windows(out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each symbol of the texts, itself (lowest byte) below the bytes before it, the last one highest; and the length of each text."""
+    marks = np.flatnonzero(out == END).reshape(-1, DEPTH + 1)
+    code = out[DEPTH:].astype(np.uint64)
+    for back in range(1, DEPTH + 1):
+        code |= out[DEPTH - back : len(out) - back].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
+    real = np.ones(len(out), bool)
+    real[marks[:, :DEPTH].ravel()] = False
+    return code[real[DEPTH:]], marks[:, DEPTH] - marks[:, DEPTH - 1]
 
 
 def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,119 +77,196 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Counts of all words and of all symbols after frequent contexts: ``kind``, ``key``, ``symbol``, ``n``, ``total``.
+def _deal(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of windows by bucket, the buckets that occur and the end of each."""
+    bucket = (mix(codes >> np.uint64(8 * (DEPTH + 1 - ROOT))) % np.uint64(BUCKETS)).astype(np.int16)
+    sizes = np.bincount(bucket, minlength=BUCKETS)
+    return np.argsort(bucket, kind="stable"), np.flatnonzero(sizes).astype(np.int32), np.cumsum(sizes[sizes > 0])
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values``."""
+    offsets = np.concatenate([[0], ends * values.itemsize]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows, and where each row starts and the last ends."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data is not None else np.zeros(0, np.uint8)
+    return data.view(kind), (at - at[0]) // np.dtype(kind).itemsize
+
+
+def _runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of rows with equal keys."""
+    cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], 0)) + 1
+    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys[0])])
+
+
+@dataclass
+class Level:
+    """The kept contexts of one length: how often each occurs, and the chance of each symbol seen after it."""
+
+    length: int
+    contexts: np.ndarray
+    totals: np.ndarray
+    pairs: np.ndarray  #: context and symbol
+    chances: np.ndarray
+
+    def refine(self, codes: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The chance of each window's symbol, given that after the shorter suffix."""
+        if not len(self.contexts):
+            return chance
+        pair = _pairs(codes, self.length)
+        context = pair >> np.uint64(8)
+        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        seen = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        unseen = np.where(self.contexts[at] == context, SMOOTH * chance / (self.totals[at] + SMOOTH), chance)
+        return np.where(self.pairs[seen] == pair, self.chances[seen], unseen)
+
+
+def _pairs(codes: np.ndarray, length: int) -> np.ndarray:
+    symbol = codes & np.uint64(255)
+    return (codes >> np.uint64(8 * (DEPTH + 1 - length))) << np.uint64(8) | symbol if length else symbol
+
+
+def chances(codes: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """The chance of each window's symbol after its context."""
+    chance = np.full(len(codes), 1 / 256)
+    for level in levels:
+        chance = level.refine(codes, chance)
+    return chance
+
+
+def grow(codes: np.ndarray, times: np.ndarray, levels: list[Level], upto: int) -> list[Level]:
+    """Add the levels below ``upto`` to those given, from distinct windows and their counts."""
+    levels, chance = list(levels), chances(codes, levels)
+    for length in range(len(levels), upto if len(codes) else 0):
+        pairs, first, at = np.unique(_pairs(codes, length), return_index=True, return_inverse=True)
+        n, shorter = np.bincount(at, times, len(pairs)), chance[first]
+        contexts, start, context = np.unique(pairs >> np.uint64(8), return_index=True, return_inverse=True)
+        totals = np.add.reduceat(n, start)
+        own = (n + SMOOTH * shorter) / (totals[context] + SMOOTH)
+        keep = (totals >= LEAST) & (np.add.reduceat(n * np.log(own / shorter), start) >= GAIN) | (length == 0)
+        kept = keep[context]
+        chance = np.where(kept, own, shorter)[at]
+        levels.append(Level(length, contexts[keep], totals[keep], pairs[kept], own[kept]))
+    return levels
 
-    ``kind`` is the length of the context or ``WORD``; ``total`` sums over the symbols of a key.
-    """
+
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """Counts of words (``word``, ``n``) and, packed by ``bucket``, of windows (``codes``, ``times``); still to be summed over tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, words = [], []
         for batch in batches:
             for part in slices(batch):
-                out, starts, ends, found = symbols(part)
-                code = np.zeros(max(len(out) - DEPTH, 0), np.uint64)
-                for back in range(DEPTH + 1):
-                    code |= out[DEPTH - back : len(out) - back].astype(np.uint64) << np.uint64(8 * back)
-                own = np.zeros(len(out) + 1, np.int8)
-                np.add.at(own, starts, 1)
-                np.add.at(own, ends, -1)
-                grams.append(np.unique(code[np.cumsum(own)[DEPTH:-1] > 0], return_counts=True))
+                out, found = symbols(part)
+                grams.append(np.unique(windows(out)[0], return_counts=True))
                 words.append(np.unique(found.hashes, return_counts=True))
                 if len(grams) == 8:
                     grams, words = [_merged(grams)], [_merged(words)]
-        if not grams:
-            return
-        codes, times = _merged(grams)
-        for kind in range(DEPTH, -1, -1):
-            codes, times = _merged([(codes & np.uint64((1 << 8 * (kind + 1)) - 1), times)])
-            yield rows(kind, codes >> np.uint64(8), codes & np.uint64(255), times)
-        codes, times = _merged(words)
-        for at in range(0, len(codes), 200_000):
-            yield rows(WORD, codes[at : at + 200_000], np.zeros(len(codes[at : at + 200_000])), times[at : at + 200_000])
-
-    def rows(kind: int, key: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [np.full(len(key), kind, np.int8), key.view(np.int64), symbol.astype(np.int16), n.astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "symbol", "n"])
-
-    least = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) * RARE).head()[0]
-    parts = docs.select("text").mapInArrow(run, "kind tinyint, key bigint, symbol smallint, n bigint")
-    counts = parts.repartition("kind", "key").groupBy("kind", "key", "symbol").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy("kind", "key")))
-    return stored(counts.where((F.col("kind") == WORD) | (F.col("total") >= float(least))), "counts")
+                    if len(grams[0][0]) + len(words[0][0]) > GATHERED:
+                        yield from rows(*grams[0], *words[0])
+                        grams, words = [], []
+        if grams:
+            yield from rows(*_merged(grams), *_merged(words))
 
+    def rows(codes: np.ndarray, times: np.ndarray, words: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order, buckets, ends = _deal(codes)
+        none = pa.nulls(len(buckets), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), _packed(codes[order], ends), _packed(times[order].astype(np.int64), ends), none, none], names=names)
+        for at in range(0, len(words), 200_000):
+            part = pa.array(words[at : at + 200_000].view(np.int64))
+            none = [pa.nulls(len(part), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*none, part, pa.array(n[at : at + 200_000].astype(np.int64))], names=names)
 
-@dataclass
-class Automaton:
-    """For each state and symbol: the next state and the log10 probability."""
-
-    symbol: np.ndarray  #: number of each byte; bytes never seen share one
-    follow: np.ndarray
-    score: np.ndarray
-    start: int
-    kept: int  #: contexts with a distribution of their own
-
-    def totals(self, out: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text.
-
-        Texts are walked in blocks.  The symbols before a block put the
-        automaton in its right state, as contexts are no longer than DEPTH.
-        """
-        number = self.symbol[out]
-        pieces = -(-(ends - starts) // BLOCK)
-        text = np.repeat(np.arange(len(starts)), pieces)
-        begin = starts[text] + BLOCK * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        length = np.minimum(BLOCK, ends[text] - begin)
-        order = np.argsort(-length, kind="stable")
-        begin, length, text = begin[order], length[order], text[order]
-        state, total = np.zeros(len(begin), np.int64), np.zeros(len(begin))
-        for step in range(-DEPTH, int(length[0]) if len(length) else 0):
-            live = int(np.searchsorted(-length, -step, "left")) if step >= 0 else len(begin)
-            seen = number[begin[:live] + step]
-            if step >= 0:
-                total[:live] += self.score[state[:live], seen]
-            state[:live] = self.follow[state[:live], seen]
-        return np.bincount(text, total, len(starts))
-
-
-def build(counts: DataFrame) -> Automaton:
-    """Compile the tree from ``corpus_counts``."""
-    known: dict[bytes, dict[int, int]] = {}
-    for row in counts.where(F.col("kind") < WORD).collect():  # DEPTH / RARE contexts at most
-        context = row["key"].to_bytes(8, "big")[8 - row["kind"] :]
-        known.setdefault(context, {})[row["symbol"]] = row["n"]
-    known.setdefault(b"", {})
-    contexts = sorted((c for c in known if all(c[i:j] in known for i, j in ((1, None), (0, -1)) if c)), key=lambda c: (len(c), c))
-    place = {c: i for i, c in enumerate(contexts)}
-    contexts = [c for c in contexts if not c or (c[1:] in place and c[:-1] in place)]
-    place = {c: i for i, c in enumerate(contexts)}
-    alphabet = sorted(known[b""])
-    symbol = np.full(256, len(alphabet), np.int64)
-    symbol[alphabet] = np.arange(len(alphabet))
-    chance = np.empty((len(contexts), len(alphabet) + 1))
-    follow = np.zeros((len(contexts), len(alphabet) + 1), np.int32)
-    kept = 0
-    for i, context in enumerate(contexts):
-        seen = np.zeros(len(alphabet) + 1)
-        for s, n in known[context].items():
-            seen[symbol[s]] += n
-        shorter = chance[place[context[1:]]] if context else np.full(len(alphabet) + 1, 1 / 256)
-        own = (seen + SMOOTH * shorter) / (seen.sum() + SMOOTH)
-        gain = float((seen[seen > 0] * np.log(own[seen > 0] / shorter[seen > 0])).sum())
-        keep = not context or gain >= GAIN
-        kept += keep
-        chance[i] = own if keep else shorter
-        if context:
-            follow[i] = follow[place[context[1:]]]
-    # A state's own extensions replace those of its suffix, shortest first.
-    for i, context in enumerate(contexts):
-        if context:
-            follow[i] = follow[place[context[1:]]]
-        if len(context) < DEPTH:
-            for s in alphabet:
-                if (longer := place.get(context + bytes([s]))) is not None:
-                    follow[i, symbol[s]] = longer
-    return Automaton(symbol, follow, np.log10(chance).astype(np.float32), 0, kept)
+    names = ["bucket", "codes", "times", "word", "n"]
+    return stored(docs.select("text").mapInArrow(run, "bucket int, codes binary, times binary, word bigint, n bigint"), "counts")
+
+
+def short_contexts(counts: DataFrame) -> list[Level]:
+    """The levels of the tree above the buckets."""
+    low = np.uint64(8 * (DEPTH + 2 - ROOT))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for batch in batches:
+            codes = _unpacked(batch["codes"], np.uint64)[0]
+            found = [_merged([*found, (codes >> low << low | codes & np.uint64(255), _unpacked(batch["times"], np.int64)[0])])]
+        yield pa.RecordBatch.from_arrays([pa.array(found[0][0].view(np.int64)), pa.array(found[0][1])], names=["code", "n"])
+
+    sums = counts.where("bucket is not null").select("codes", "times").mapInArrow(run, "code bigint, n bigint")
+    sums = sums.groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toPandas()  # at most one row for each three bytes that occur
+    return grow(sums["code"].to_numpy(np.int64).view(np.uint64), sums["n"].to_numpy(np.int64), [], ROOT)
+
+
+def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """The log10 probability of each text: ``_row`` and ``_score``.
+
+    ``blocks`` holds the symbols of many texts as ``_symbols``, and as ``_row``
+    the number of the first; the others follow it.
+    """
+    top = blocks.sparkSession.sparkContext.broadcast(short_contexts(counts))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, at = _unpacked(batch["_symbols"], np.uint8)
+            for i, block in enumerate(batch["_row"].to_pylist()):
+                codes = np.unique(windows(out[at[i] : at[i + 1]])[0])
+                order, buckets, ends = _deal(codes)
+                yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.full(len(buckets), block)), _packed(codes[order], ends), pa.nulls(len(buckets), pa.binary())], names=["bucket", "block", "codes", "times"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, learnt, levels = -1, [], None
+        for batch in batches:
+            bucket, block = np.asarray(batch["bucket"]), np.asarray(batch["block"])
+            codes, at = _unpacked(batch["codes"], np.uint64)
+            times, until = _unpacked(batch["times"], np.int64)
+            value = np.zeros(len(codes), np.float32)
+            for start, end in _runs(bucket, block < 0) if len(bucket) else ():
+                if bucket[start] != now:
+                    now, learnt, levels = bucket[start], [], None
+                own = codes[at[start] : at[end]]
+                if block[start] < 0:
+                    learnt = [_merged([*learnt, (own, times[until[start] : until[end]])])]
+                    continue
+                if levels is None:
+                    levels = grow(*learnt[0], top.value, DEPTH + 1) if learnt else top.value
+                value[at[start] : at[end]] = np.log10(chances(own, levels))
+            made = pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], _packed(value, at[1:])], names=["block", "bucket", "data"])
+            yield made.filter(pa.array(block >= 0))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, out, found = -1, None, []
+        for batch in batches:
+            block, bucket = np.asarray(batch["block"]), np.asarray(batch["bucket"])
+            data, at = _unpacked(batch["data"], np.uint8)
+            for start, end in _runs(block, bucket < 0) if len(block) else ():
+                own = data[at[start] : at[end]].copy()
+                if bucket[start] >= 0:
+                    found.append(own.view(np.float32))
+                    continue
+                if out is not None:
+                    yield sums(now, out, np.concatenate(found))
+                now, out, found = int(block[start]), own, []
+        if out is not None:
+            yield sums(now, out, np.concatenate(found))
+
+    def sums(block: int, out: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        codes, sizes = windows(out)
+        codes, at = np.unique(codes, return_inverse=True)
+        value = np.empty(len(codes))
+        value[_deal(codes)[0]] = found
+        score = np.bincount(np.repeat(np.arange(len(sizes)), sizes), value[at], len(sizes))
+        return pa.RecordBatch.from_arrays([pa.array(block + np.arange(len(sizes))), pa.array(score)], names=["_row", "_score"])
+
+    asked = blocks.mapInArrow(ask, "bucket int, block bigint, codes binary, times binary")
+    learnt = counts.where("bucket is not null").select("bucket", F.lit(-1).cast("long").alias("block"), "codes", "times")
+    answers = learnt.unionByName(asked).repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(answer, "block bigint, bucket int, data binary")
+    texts = blocks.select(F.col("_row").alias("block"), F.lit(-1).alias("bucket"), F.col("_symbols").alias("data"))
+    return texts.unionByName(answers).repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(total, "_row bigint, _score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -188,8 +279,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     rows are scored one by one.  Without training texts both models are uniform.
     """
     counts = corpus_counts(training)
-    model = docs.sparkSession.sparkContext.broadcast(build(counts))
-    words = counts.where(F.col("kind") == WORD).select(F.col("key").alias("word"), "n")
+    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).head()
     ends = training.count()
     total, distinct = sums["n"] + ends, sums["v"] + (ends > 0)
@@ -200,30 +290,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     kept = [f for f in docs.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, (hashes, times) = model.value, common.value
+        hashes, times = common.value
         hashes, times = np.append(hashes, np.uint64(2**64 - 1)), np.append(times, 0)
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch):
-                out, starts, stops, found = symbols(part)
+                out, found = symbols(part)
                 at = np.searchsorted(hashes, found.hashes)
                 met = (hashes[at] == found.hashes) & (times[at] > 0)
                 value = np.concatenate([[0.0], np.cumsum(np.where(met, np.log10(times[at] + 0.1), 0.0))])[found.texts]
                 share = np.concatenate([[0], np.cumsum(met)])[found.texts]
                 tail = pa.ListArray.from_arrays(pa.array(share_of(~met, found.texts), pa.int32()), pa.array(found.hashes[~met].view(np.int64)))
                 tokens = np.diff(found.texts) + 1
-                made = [tokens, np.diff(share) + (ends > 0), np.diff(value) + np.log10(ends + 0.1), tree.totals(out, starts, stops)]
-                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *(pa.array(m) for m in made), tail], names=[*(f.name for f in kept), "_tokens", "_known", "_value", "_score", "_tail"])
+                made = [tokens, np.diff(share) + (ends > 0), np.diff(value) + np.log10(ends + 0.1), row + np.arange(part.num_rows)]
+                block = pa.array([out.tobytes()] + [None] * (part.num_rows - 1), pa.binary())
+                row += part.num_rows
+                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *(pa.array(m) for m in made), tail, block], names=[*(f.name for f in kept), "_tokens", "_known", "_value", "_row", "_tail", "_symbols"])
 
     def share_of(flags: np.ndarray, texts: np.ndarray) -> np.ndarray:
         return np.concatenate([[0], np.cumsum(flags)])[texts]
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "_tokens bigint, _known bigint, _value double, _score double, _tail array<bigint>"])
-    rows = docs.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id())
-    rows = stored(rows, "scores")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "_tokens bigint, _known bigint, _value double, _row bigint, _tail array<bigint>, _symbols binary"])
+    rows = stored(docs.mapInArrow(run, schema), "scores")
+    scores = tree_scores(rows.where("_symbols is not null").select("_row", "_symbols"), counts)
     rare = rows.select("_row", F.explode("_tail").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("_row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("_more"), F.count("n").alias("_met"))
     nothing = F.lit(0)
-    return rows.join(rare, "_row", "left").select(
+    return rows.join(scores, "_row").join(rare, "_row", "left").select(
         *[f.name for f in kept],
         F.col("_tokens").alias("n_tokens"),
         (F.col("_known") + F.coalesce("_met", nothing)).alias("n_known"),

@@ -110,6 +110,16 @@ def test_suffix_tree_comes_close_to_the_source_of_unseen_text(spark, docs, empty
     assert suffix_tree.score_texts(docs, empty).count() == docs.count()
 
 
+def test_suffix_tree_keeps_a_rare_language_in_a_large_corpus(spark):
+    # Made-up text: 10 MB in one language and 30 short texts in another.
+    common = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(prose(3, 2000)).alias("text"))
+    draw = random.Random(4)
+    rare = [" ".join(draw.sample("żółwiątko łódeczką śnieżyście".split(), 3)) for _ in range(31)]
+    training = common.unionByName(spark.createDataFrame(list(enumerate(rare[:30])), "doc_id bigint, text string"))
+    got = suffix_tree.score_texts(spark.createDataFrame([(0, rare[30])], "doc_id bigint, text string"), training).head()
+    assert got["score"] > -0.25 * len(rare[30].encode())
+
+
 def test_quality_on_held_out_rows(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 60).split()), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
