@@ -75,7 +75,7 @@ def with_formats(docs: DataFrame, text: str = "text") -> DataFrame:
 def occurrences(docs: DataFrame) -> DataFrame:
     """One row per document: its known spans and its other possible identifiers with the words before them."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_formats(rows).withColumn("_other", F.when(F.col("text").rlike("[0-9]{2}"), located("text", *IDENTIFIER)).otherwise(F.array().cast(_SPAN)))
+    rows = with_formats(rows).withColumn("_other", F.when(F.col("text").rlike("[0-9]"), located("text", *IDENTIFIER)).otherwise(F.array().cast(_SPAN)))
     parts = [f"transform(_{k}, s -> struct({i} as kind, s.start as start, s.end as end, s.value as value))" for i, k in enumerate(KINDS)]
     base = F.expr(f"concat({', '.join(parts)})")
     rows = rows.withColumn("base", base)

@@ -162,13 +162,14 @@ def test_contamination_and_removal(spark, docs, empty):
 def test_personal_data_by_format_and_context(spark, docs, empty):
     # Made-up contact details.
     rows = [(i, f"é {prose(i, 3)} call me +1 (555) 010-{1000 + i} or a.b{i}@mail.example.com now") for i in range(20)]
-    rows += [(30, "please call me 555-0199, thanks"), (31, "ip 10.0.0.1 999.1.1.1 card 4111 1111 1111 1111 and 4111 1111 1111 1112"), (32, "x" * 50_000 + "7" * 50_000)]
+    rows += [(30, "please call me 555-0199, thanks"), (31, "ip 10.0.0.1 999.1.1.1 card 4111 1111 1111 1111 and 4111 1111 1111 1112"), (32, "x" * 50_000 + "7" * 50_000), (33, "please call me A1B2C3D4 thanks")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r["doc_id"]: r["text"] for r in personal_data.redact(table).collect()}
     assert all(got[i] == f"é {prose(i, 3)} call me [phone] or [email] now" for i in range(20))
     assert got[30] == "please call me [phone], thanks"
     assert got[31] == "ip [ip] 999.1.1.1 card [card] and 4111 1111 1111 1112"
-    assert got[32] == rows[-1][1]
+    assert got[32] == rows[-2][1]
+    assert got[33] == "please call me [phone] thanks"
     assert personal_data.personal_spans(docs).count() == docs.count()
     assert personal_data.redact(empty).count() == 0
 
