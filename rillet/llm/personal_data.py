@@ -39,7 +39,6 @@ IDENTIFIER = (r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "length(regexp_replace(h, '[^0-9]',
 SUPPORT = 5
 #: ... and at least this share of all its different identifiers is known.
 CONFIDENCE = 0.7
-ROUNDS = 2
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -87,18 +86,20 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text_hash", F.expr(f"concat({known}, {other})").alias("found"))
 
 
-def bootstrap(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Identifiers that trusted patterns make known: ``value`` and ``kind``."""
+def bootstrap(found: DataFrame) -> DataFrame:
+    """Identifiers that trusted patterns make known, directly or through others: ``value`` and ``kind``."""
     edges = found.select(F.explode("found").alias("s")).select("s.*").where("pattern <> ''")
-    edges = edges.groupBy("pattern", "value").agg(F.min("kind").alias("seed"))
-    known = None
-    for _ in range(rounds):
+    edges = stored(edges.groupBy("pattern", "value").agg(F.min("kind").alias("seed")), "patterns")
+    known, size = None, 0
+    while True:
         graph = edges if known is None else edges.join(known, "value", "left").withColumn("seed", F.coalesce("seed", "kind")).drop("kind")
         trusted = graph.groupBy("pattern").agg(F.count("seed").alias("n"), F.count("*").alias("all"), F.mode("seed", True).alias("kind"))
         trusted = trusted.where((F.col("n") >= SUPPORT) & (F.col("n") < F.col("all")) & (F.col("n") >= CONFIDENCE * F.col("all")))
         new = graph.where("seed is null").drop("seed").join(trusted.select("pattern", "kind"), "pattern").select("value", "kind")
-        known = (new if known is None else known.unionByName(new)).groupBy("value").agg(F.min("kind").alias("kind"))
-    return known
+        known = stored((new if known is None else known.unionByName(new)).groupBy("value").agg(F.min("kind").alias("kind")), "known")
+        before, size = size, known.count()
+        if size == before:
+            return known
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

@@ -174,6 +174,14 @@ def test_personal_data_by_format_and_context(spark, docs, empty):
     assert personal_data.redact(empty).count() == 0
 
 
+def test_personal_data_follows_chains_of_patterns(spark):
+    # Made-up numbers: each phrase shares most of its identifiers with the one before.
+    texts = [f"call me +1 (555) 010-{1000 + i} now" for i in range(40)]
+    texts += [f"{words} id-{i} now" for words, first, last in (("call me", 1000, 1016), ("ring up", 1000, 1022), ("write to", 1016, 1024)) for i in range(first, last)]
+    got = personal_data.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["text"] for r in got} == {"call me [phone] now", "ring up [phone] now", "write to [phone] now"}
+
+
 def test_nearest_equals_brute_force_on_few_vectors(spark):
     random_state = np.random.default_rng(1)
     vectors = {i: random_state.normal(size=6).tolist() for i in range(60)}
