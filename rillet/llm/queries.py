@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import bpe, decontamination, near_duplicates, neighbours, personal_data, quality, sharding, suffix_tree, token_store, toxicity
+from rillet.llm import bpe, chat_format, decontamination, near_duplicates, neighbours, personal_data, quality, search, sharding, suffix_tree, token_store, toxicity
 from rillet.llm.folds import fold
 from rillet.sources.tables import table_path
-from rillet.sources.workspace import new_folder
+from rillet.sources.workspace import new_folder, stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +99,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents that are near duplicates, directly or through others."""
     groups = near_duplicates.duplicate_groups(_table(spark, root, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Write conversations as training text and return checksums of what reads back."""
+    return chat_format.digests(stored(chat_format.format_chats(chat_format.turns_of_table(records)), "chats"))
