@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from rillet.sources.workspace import stored
 
 #: Letters a to z have a count each; all other characters share the rest.
-COUNTS = 36
-LEAF = 24
+LETTERS = 32
+#: Counts are held in unary, up to this number: bit (letter, i) says that the letter occurs more than i times.  So the
+#: bits in which two words differ are the L1 distance of their counts, or less if a letter occurs more often.
+LEVELS = 4
+#: Most words of a leaf, unless their counts are equal, and pairs compared at once.
+LEAF, PAIRS = 32, 2_000_000
 #: About this many words make a cell, and this many look-ups are made by one task.
-CELL_WORDS, TASK_LOOKUPS = 20_000, 60_000
+CELL_WORDS, TASK_LOOKUPS = 50_000, 50_000
 #: Words from which the top of the trees is built; it decides how even the cells are, not what is found.
 SAMPLE_WORDS = 200_000
 
@@ -36,26 +40,30 @@ def code_points(words: pd.Series, length: int) -> np.ndarray:
 
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
-    """How often each letter occurs in each row of code points."""
-    at = np.where((letters >= 97) & (letters < 123), letters - 97, 26 + letters % (COUNTS - 26)).astype(np.int64)
-    out = np.zeros((len(letters), COUNTS), np.int16)
-    np.add.at(out, (np.repeat(np.arange(len(letters)), letters.shape[1]), at.ravel()), 1)
-    return out
+    """How often each letter occurs in each row of code points, as two 64-bit integers in unary."""
+    at = np.where((letters >= 97) & (letters < 123), letters - 97, 26 + letters % (LETTERS - 26)).astype(np.int64)
+    at += np.arange(len(letters))[:, None] * LETTERS
+    counts = np.bincount(at.ravel(), minlength=len(letters) * LETTERS).reshape(-1, LETTERS, 1)
+    return np.packbits((counts > np.arange(LEVELS)).reshape(len(letters), -1), 1, "little").view(np.uint64)
+
+
+def _bits(codes: np.ndarray) -> np.ndarray:
+    """The number of bits set in each row."""
+    return np.bitwise_count(codes).sum(-1, dtype=np.uint8)
 
 
 class Node:
-    """A box around some points, cut in two until few or equal points are left."""
+    """A box around some points, cut at a count of one letter until few or equal points are left."""
 
     def __init__(self, points: np.ndarray, members: np.ndarray, size: int):
         own = points[members]
-        self.low, self.high = own.min(0), own.max(0)
+        self.low, self.high = np.bitwise_and.reduce(own), np.bitwise_or.reduce(own)
         self.members, self.parts, self.leaf = members, [], -1
-        if len(members) > size and (self.low < self.high).any():
-            self.letter = int(np.argmax(np.where(self.low < self.high, own.astype(np.float32).var(0), -1.0)))
-            column = own[:, self.letter]
-            self.cut = min(int(np.median(column)), int(self.high[self.letter]) - 1)
-            below = column <= self.cut
-            self.parts = [Node(points, members[below], size), Node(points, members[~below], size)]
+        if len(members) > size and (self.low != self.high).any():
+            bits = np.unpackbits(own.view(np.uint8), axis=1, bitorder="little")
+            at = int(np.argmin(np.abs(bits.mean(0) - 0.5)))
+            self.bit = np.packbits(np.arange(bits.shape[1]) == at, bitorder="little").view(np.uint64)
+            self.parts = [Node(points, members[bits[:, at] == side], size) for side in (0, 1)]
 
     def leaves(self) -> Iterator[Node]:
         if self.parts:
@@ -65,9 +73,9 @@ class Node:
             yield self
 
     def meet(self, asked: np.ndarray, rows: np.ndarray, far: int) -> Iterator[tuple[Node, np.ndarray]]:
-        """Each leaf with the rows of ``asked`` whose L1 distance from its box is ``far`` or less."""
+        """Each leaf with the rows of ``asked`` whose L1 distance from its box may be ``far`` or less."""
         own = asked[rows]
-        rows = rows[(np.maximum(self.low - own, 0) + np.maximum(own - self.high, 0)).sum(1) <= far]
+        rows = rows[_bits(self.low & ~own | own & ~self.high) <= far]
         if len(rows) and self.parts:
             for part in self.parts:
                 yield from part.meet(asked, rows, far)
@@ -78,10 +86,8 @@ class Node:
         """Widen the boxes so that together they hold every possible point."""
         self.low, self.high = low, high
         if self.parts:
-            middle, after = high.copy(), low.copy()
-            middle[self.letter], after[self.letter] = self.cut, self.cut + 1
-            self.parts[0].open_up(low, middle)
-            self.parts[1].open_up(after, high)
+            self.parts[0].open_up(low, high & ~self.bit)
+            self.parts[1].open_up(low | self.bit, high)
 
 
 def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -98,16 +104,12 @@ def near_pairs(own: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Rows of ``own`` and of ``asked``, as long or one shorter, that are one edit apart."""
     points, wanted = letter_counts(own), letter_counts(asked)
     far, found = 2 - own.shape[1] + asked.shape[1], [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for leaf, rows in Node(points, np.arange(len(own)), LEAF).meet(wanted, np.arange(len(asked)), far):
-        apart = np.abs(points[leaf.members][:, None] - wanted[rows]).sum(2) if len(leaf.members) * len(rows) < 200_000 else None
-        if apart is None:  # many words with the same letters, or many look-ups: one word at a time
-            at, to = zip(*((np.full(len(hit), i), hit) for i, m in enumerate(leaf.members) for hit in [np.flatnonzero(np.abs(points[m] - wanted[rows]).sum(1) <= far)]))
-            at, to = np.concatenate(at), np.concatenate(to)
-        else:
-            at, to = np.nonzero(apart <= far)
-        one, two = leaf.members[at], rows[to]
-        good = one_edit(asked[two], own[one])
-        found.append((one[good], two[good]))
+    for leaf, every in Node(points, np.arange(len(own)), LEAF).meet(wanted, np.arange(len(asked)), far) if len(own) else ():
+        for rows in np.array_split(every, len(leaf.members) * len(every) // PAIRS + 1):
+            at, to = np.nonzero(_bits(points[leaf.members][:, None] ^ wanted[rows]) <= far)
+            one, two = leaf.members[at], rows[to]
+            good = one_edit(asked[two], own[one])
+            found.append((one[good], two[good]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
@@ -122,9 +124,9 @@ def cells(words: DataFrame) -> dict[int, Node]:
     tops, number = {}, 0
     for length in sizes:
         some = sample["word"][sample["length"] == length]
-        points = letter_counts(code_points(some, length)) if len(some) else np.zeros((1, COUNTS), np.int16)
+        points = letter_counts(code_points(some, length)) if len(some) else np.zeros((1, 2), np.uint64)
         tops[length] = Node(points, np.arange(len(points)), max(1, int(CELL_WORDS * share)))
-        tops[length].open_up(np.zeros(COUNTS, np.int16), np.full(COUNTS, np.iinfo(np.int16).max, np.int16))
+        tops[length].open_up(np.zeros(2, np.uint64), ~np.zeros(2, np.uint64))
         for leaf in tops[length].leaves():
             leaf.leaf, number, leaf.members = number, number + 1, None
     return tops
