@@ -251,30 +251,14 @@ def bad_sample_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return parsed.filter(~F.col("good")).select("line_id", "file_name", line)
 
 
-def mean_report_lines(means: DataFrame) -> DataFrame:
-    """'mean of col <i>: <value>' lines, six decimals rounded half to even."""
-    def text(c: str) -> Column:
-        return F.coalesce(F.bround(F.col(c).cast(T.DecimalType(38, 18)), 6).cast(T.DecimalType(38, 6)).cast("string"), F.lit("null"))
+@F.pandas_udf(T.StringType())
+def _mean_text(total: pd.Series, n: pd.Series) -> pd.Series:
+    """total / n with six decimals, rounded once, half to even; 'null' for no rows."""
+    units = [round(Fraction(t) * 10**6 / int(k)) if k else None for t, k in zip(total, n)]
+    return pd.Series(["null" if u is None else f"{'-' * (u < 0)}{abs(u) // 10**6}.{abs(u) % 10**6:06d}" for u in units])
 
-    return means.select(F.explode(F.array(
-        F.concat(F.lit("mean of col 0: "), text("mean_col0")),
-        F.concat(F.lit("mean of col 1: "), text("mean_col1")),
-    )).alias("line"))
 
-
-def exact_mean_decimal(c: str) -> Column:
-    """The exact mean of the values as written, rounded half to even at six places.
-
-    Values are summed as 18-place decimals (a double's shortest decimal text
-    is exact there for six-place values and short binary fractions alike).
-    """
-    total = F.sum(F.col(c).cast(T.DecimalType(38, 18)))
-    n = F.count(c)
-    return F.when(n > 0, F.bround(total / n.cast(T.DecimalType(20, 0)), 6))
-
-
-def means_report(df: DataFrame) -> DataFrame:
-    """Report lines of the two means, from exact decimal means of the samples."""
-    return mean_report_lines(
-        df.agg(exact_mean_decimal("col0").alias("mean_col0"), exact_mean_decimal("col1").alias("mean_col1"))
-    )
+def means_report(df: DataFrame, columns: tuple[str, ...] = ("col0", "col1")) -> DataFrame:
+    """'mean of col <i>: <value>' lines: the exact means of the values, each taken as a decimal of six places."""
+    means = df.agg(*[_mean_text(F.sum(exact_decimal(c)), F.count(c)).alias(c) for c in columns])
+    return means.select(F.explode(F.array(*[F.concat(F.lit(f"mean of col {i}: "), c) for i, c in enumerate(columns)])).alias("line"))

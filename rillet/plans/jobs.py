@@ -36,13 +36,15 @@ STREAMS = {
     "stream_mandelbrot_points": "plane_points",
     "stream_template_sink": "word_tallies",
     "stream_enrichment": "car_facts",
+    "stream_late_dimension": "car_facts",
 }
 
 
 def run_stream(spark: SparkSession, name: str, input_dir: str, target: str, checkpoint: str) -> None:
     """Bring ``target`` up to date with the input table of streaming job ``name``."""
     rows = streams.stream_table(spark, input_dir, STREAMS[name])
-    dimension = [read_table(spark, input_dir, "attr_dim")] if name == "stream_enrichment" else []
+    readers = {"stream_enrichment": read_table, "stream_late_dimension": streams.stream_table}
+    dimension = [readers[name](spark, input_dir, "attr_dim")] if name in readers else []
     getattr(streams, name)(rows, *dimension, target, checkpoint)
 
 

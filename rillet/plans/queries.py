@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import activity, enrichment, hashtags, mandelbrot, stats, tallies, udfs, words
+from rillet.operators import activity, asof, enrichment, hashtags, mandelbrot, related, stats, tallies, udfs, words
 from rillet.sources import files
 from rillet.sources.tables import read_table
 from rillet.sources.workspace import new_folder
@@ -126,6 +126,18 @@ def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return activity.arrival_lateness(_posts(spark, root))
 
 
+def related_authors(spark: SparkSession, root: str) -> DataFrame:
+    return related.related_authors(_posts(spark, root))
+
+
+def coordinated_authors(spark: SparkSession, root: str) -> DataFrame:
+    return related.coordinated_authors(_posts(spark, root))
+
+
+def post_readings(spark: SparkSession, root: str) -> DataFrame:
+    return asof.post_readings(_posts(spark, root), _readings(spark, root))
+
+
 # ---- car records -----------------------------------------------------------
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,22 +1,26 @@
 """The streaming jobs as functions of (spark, root) -> DataFrame.
 
-Each function streams a whole input table from ``root`` (in stored
-order), runs the job to the end with its sink and checkpoint in
-fresh folders below the session's checkpoint folder, and returns the sink's
-final content as a batch DataFrame.
+Each function streams a whole input table from ``root``, runs the job to the
+end with its sink and checkpoint in fresh folders below the session's
+checkpoint folder, and returns the sink's final content as a batch DataFrame.
+Posts and car records are replayed in the order in which they arrived, and the
+job resumes from its checkpoint for each piece.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import words
 from rillet.sources import files
 from rillet.sources.keyed_table import KeyedTable
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, table_path
 from rillet.sources.workspace import new_folder
 from rillet.streaming import jobs
+from rillet.streaming.arrivals import land_by_arrival
 
 
 def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -24,26 +28,37 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+#: Pieces in which a table is replayed.
+PIECES = 3
+
+
+def _replay(spark: SparkSession, root: str, name: str, arrival: str, run: Callable[[DataFrame], object]) -> object:
+    """Run a job on a table as it arrived; returns what the last run returns."""
+    folder, result = new_folder(spark, f"{name}-arrivals"), None
+    for _ in land_by_arrival(read_table(spark, root, name), F.col(arrival), table_path(folder, name), PIECES):
+        result = run(jobs.stream_table(spark, folder, name))
+    return result
+
+
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
-    target, checkpoint = _folders(spark, "stream-word-count")
-    return jobs.stream_word_count(jobs.stream_table(spark, root, "posts"), target, checkpoint).current()
+    folders = _folders(spark, "stream-word-count")
+    return _replay(spark, root, "posts", "ingested_at", lambda posts: jobs.stream_word_count(posts, *folders)).current()
 
 
 def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
-    target, checkpoint = _folders(spark, "stream-hashtag-counts")
-    return jobs.stream_hashtag_counts(jobs.stream_table(spark, root, "posts"), target, checkpoint).current()
+    folders = _folders(spark, "stream-hashtag-counts")
+    return _replay(spark, root, "posts", "ingested_at", lambda posts: jobs.stream_hashtag_counts(posts, *folders)).current()
 
 
 def stream_upsert_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
-    target, checkpoint = _folders(spark, "stream-upsert-hashtags")
-    posts = jobs.stream_table(spark, root, "posts")
-    return jobs.stream_upsert_hashtag_counts(posts, target, checkpoint).current()
+    folders = _folders(spark, "stream-upsert-hashtags")
+    return _replay(spark, root, "posts", "ingested_at", lambda posts: jobs.stream_upsert_hashtag_counts(posts, *folders)).current()
 
 
 def stream_clean_posts(spark: SparkSession, root: str) -> DataFrame:
-    target, checkpoint = _folders(spark, "stream-clean-posts")
-    jobs.stream_clean_posts(jobs.stream_table(spark, root, "posts"), target, checkpoint)
-    return jobs.read_clean_posts(spark, target).drop("batch")
+    folders = _folders(spark, "stream-clean-posts")
+    _replay(spark, root, "posts", "ingested_at", lambda posts: jobs.stream_clean_posts(posts, *folders))
+    return jobs.read_clean_posts(spark, folders[0]).drop("batch")
 
 
 def stream_column_means(spark: SparkSession, root: str) -> DataFrame:
@@ -53,11 +68,27 @@ def stream_column_means(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_enrichment(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = _folders(spark, "stream-enrichment")
-    facts = jobs.stream_table(spark, root, "car_facts")
-    jobs.stream_enrichment(facts, read_table(spark, root, "attr_dim"), target, checkpoint)
+    dim = read_table(spark, root, "attr_dim")
+    _replay(spark, root, "car_facts", "received_at", lambda facts: jobs.stream_enrichment(facts, dim, target, checkpoint))
     return spark.read.schema("car STRING, attr_value STRING").parquet(target)
 
 
+def stream_late_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Records in order of arrival; a part of the dimension follows each piece of them."""
+    target, checkpoint = _folders(spark, "stream-late-dimension")
+    folder = new_folder(spark, "attr_dim-arrivals")
+    dim = read_table(spark, root, "attr_dim")
+    order = F.pmod(F.xxhash64("attr_key", "attr_value"), F.lit(1000))
+    parts = land_by_arrival(dim, order, table_path(folder, "attr_dim"), PIECES)
+
+    def run(facts: DataFrame) -> None:
+        next(parts, None)
+        jobs.stream_late_dimension(facts, jobs.stream_table(spark, folder, "attr_dim"), target, checkpoint)
+
+    _replay(spark, root, "car_facts", "received_at", run)
+    return spark.read.schema("fact_id BIGINT, car STRING, attr_value STRING").parquet(target)
+
+
 def stream_mandelbrot_points(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = _folders(spark, "stream-mandelbrot")
     jobs.stream_mandelbrot_points(jobs.stream_table(spark, root, "plane_points"), target, checkpoint)
@@ -72,7 +103,7 @@ def stream_template_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hashtag_windows(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = _folders(spark, "stream-hashtag-windows")
-    jobs.stream_hashtag_windows(jobs.stream_table(spark, root, "posts"), target, checkpoint)
+    _replay(spark, root, "posts", "ingested_at", lambda posts: jobs.stream_hashtag_windows(posts, target, checkpoint))
     return spark.read.schema(
         "hashtag STRING, window_start TIMESTAMP, window_end TIMESTAMP, count BIGINT"
     ).parquet(target)

@@ -40,6 +40,9 @@ WORD_COUNTS = "word STRING, count BIGINT"
 HASHTAG_COUNTS = "hashtag STRING, count BIGINT"
 MEANS = "mean_col0 DOUBLE, mean_col1 DOUBLE"
 
+#: Tasks that share the waiting records of one attr.
+ATTR_SHARES = 8
+
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` as a stream, files taken oldest first.
@@ -48,10 +51,11 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     stored as a single file streams its parent folder filtered to that file.
     """
     path = table_path(root, name)
+    stored = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if os.path.isfile(path):
+    if len(stored) == 1 and os.path.basename(stored[0]) == os.path.basename(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -170,6 +174,26 @@ def stream_enrichment(facts: DataFrame, dim: DataFrame, target: str, checkpoint:
     run_to_end(enriched.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 
 
+def stream_late_dimension(facts: DataFrame, dim: DataFrame, target: str, checkpoint: str) -> None:
+    """Append (fact_id, car, attr_value) for every fact line, also if its dimension row arrives after it.
+
+    Both tables are streams and both are kept as state, as a further dimension
+    row may match any earlier record.  The records of one attr are dealt to
+    several shares, each of which gets every dimension row, so that no task
+    holds all records of a frequent value.
+    """
+    records = enrichment.valid_records(facts).filter(F.col("attr").isNotNull()).select(
+        "fact_id", "car", "attr", F.pmod(F.xxhash64("fact_id"), F.lit(ATTR_SHARES)).alias("share")
+    )
+    shares = F.explode(F.sequence(F.lit(0), F.lit(ATTR_SHARES - 1)).cast("array<bigint>"))
+    keys = dim.filter(F.col("attr_key").isNotNull()).select("attr_key", "attr_value", shares.alias("part"))
+    # A run without new dimension rows takes every column for nullable, and the kept state must agree.
+    keys = keys.withColumn("part", F.nullif("part", F.lit(-1)))
+    joined = records.join(keys, (F.col("attr") == F.col("attr_key")) & (F.col("share") == F.col("part")))
+    writer = joined.select("fact_id", "car", "attr_value").writeStream.format("parquet").option("path", target)
+    run_to_end(writer.outputMode("append"), checkpoint)
+
+
 def stream_mandelbrot_points(points: DataFrame, target: str, checkpoint: str) -> None:
     """Append (real, imag, mag) for every arriving point inside the set."""
     accepted = inside(classify(points.select("real_part", "imag_part"))).select(
@@ -206,17 +230,18 @@ def stream_csv_means_ingest(lines: DataFrame, target: str, checkpoint: str) -> N
     """Quarantine bad sample lines and keep mergeable sums of the good ones.
 
     ``target/quarantine`` receives the bad lines and ``target/partials`` one
-    row of sums per micro-batch, each under its batch id; see
+    row of sums per micro-batch, each under the ids of stream and batch; see
     :func:`read_csv_means`.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        name = f"{_stream_id(batch)}-{batch_id}"
         parsed = stats.split_sample_lines(batch).persist()
         try:
             parsed.filter(~F.col("good")).select("line_id", "file_name", "line").write.mode("overwrite").parquet(
-                os.path.join(target, "quarantine", f"batch={batch_id}")
+                os.path.join(target, "quarantine", f"batch={name}")
             )
             stats.sample_line_partials(parsed).write.mode("overwrite").parquet(
-                os.path.join(target, "partials", f"batch={batch_id}")
+                os.path.join(target, "partials", f"batch={name}")
             )
         finally:
             parsed.unpersist()

@@ -85,3 +85,8 @@ def test_reading_stats_small(spark):
     got = {r.column: tuple(r)[1:] for r in stats.reading_stats(df).collect()}
     assert got["col0"][:4] == (3, 0, 0.0, 3.0)
     assert got["col1"] == (1, 2, 5.0, 5.0, 5.0, None)
+
+
+def test_means_report_rounds_each_value_first(spark):
+    rows = spark.createDataFrame([(0.0000006, -0.0000004), (0.0000006, None), (0.0, -0.0)], "col0 DOUBLE, col1 DOUBLE")
+    assert sorted(r.line for r in stats.means_report(rows).collect()) == ["mean of col 0: 0.000001", "mean of col 1: 0.000000"]

@@ -12,6 +12,7 @@ from rillet.plans import queries as q
 from rillet.sources.keyed_table import KeyedTable
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming import jobs
+from rillet.streaming.arrivals import land_by_arrival
 
 
 def land(spark, odd, name, folder, order, parts):
@@ -96,3 +97,52 @@ def test_keyed_table_merges_are_idempotent(spark, scratch, odd):
     from rillet.plans import stream_queries
 
     assert bag(stream_queries.word_count_upsert(spark, odd).collect()) == bag(q.word_count(spark, odd).collect())
+
+
+def test_late_posts_are_dropped_as_predicted(spark, odd, scratch):
+    posts = spark.read.parquet(f"{odd}/posts.parquet")
+    folder, target, checkpoint = (os.path.join(scratch, n) for n in ("posts.parquet", "windows", "checkpoint"))
+    landed = None
+    for piece in land_by_arrival(posts, F.col("ingested_at"), folder, 6):
+        new = spark.read.parquet(folder)
+        new = new.exceptAll(landed.select(posts.columns)) if landed is not None else new
+        new.withColumn("piece", F.lit(piece)).write.mode("append").parquet(os.path.join(scratch, "pieces"))
+        landed = spark.read.parquet(os.path.join(scratch, "pieces"))
+        jobs.stream_hashtag_windows(jobs.stream_table(spark, scratch, "posts"), target, checkpoint)
+    # A row arrives with its piece, so only earlier pieces decide whether it is late.
+    arrived = landed.withColumn("ingested_at", F.timestamp_seconds("piece")).drop("piece")
+    predicted = {r.hour_start: (r.hashtags, r.dropped) for r in hashtags.late_arrival_hashtags(arrived).collect()}
+    written = spark.read.parquet(target).groupBy("window_start").agg(F.sum("count").alias("n")).collect()
+    assert sum(predicted[r.window_start][1] for r in written) > 0
+    assert {r.window_start: r.n for r in written} == {r.window_start: predicted[r.window_start][0] - predicted[r.window_start][1] for r in written}
+
+
+def test_records_wait_for_their_dimension_row(spark, odd, scratch):
+    facts, dim = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("car_facts", "attr_dim"))
+    target, checkpoint = os.path.join(scratch, "enriched"), os.path.join(scratch, "checkpoint")
+    landing = [os.path.join(scratch, f"{t}.parquet") for t in ("car_facts", "attr_dim")]
+    # First all records with a part of the dimension, then the rest of it, then records once more.
+    steps = [(facts.filter("fact_id % 3 > 0"), dim.filter("attr_key < '3'")), (None, dim.filter("not coalesce(attr_key < '3', false)")), (facts.filter("fact_id % 3 = 0"), None)]
+    for tables in steps:
+        for table, folder in zip(tables, landing):
+            if table is not None:
+                table.write.mode("append").parquet(folder)
+        jobs.stream_late_dimension(jobs.stream_table(spark, scratch, "car_facts"), jobs.stream_table(spark, scratch, "attr_dim"), target, checkpoint)
+    assert bag(spark.read.parquet(target).drop("fact_id").collect()) == bag(q.json_enrichment(spark, odd).collect())
+
+
+def test_merge_writes_only_the_parts_it_changes(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "k"), ["word"], "word STRING, count BIGINT", parts=32)
+    table.replace_all(spark.range(1000).selectExpr("concat('w', id) AS word", "id AS count"), "all")
+    assert table.add_counts(spark.createDataFrame([("w1", 5), ("new", 1)], "word STRING, count BIGINT"), "count", "more")
+    assert table.replace_rows(spark.createDataFrame([("w2", 7)], "word STRING, count BIGINT"), "set")
+    versions = list(table.written_parts().values())
+    assert len(versions) == 32 and versions.count(0) >= 29 and versions.count(2) == 1
+    want = {f"w{i}": i for i in range(1000)} | {"w1": 6, "new": 1, "w2": 7}
+    assert {r.word: r["count"] for r in table.current().collect()} == want and table.current().count() == 1001
+
+
+def test_a_table_of_one_file_streams_like_a_folder(spark, odd):
+    for name in ("posts", "readings"):
+        stream = jobs.stream_table(spark, odd, name)
+        assert stream.isStreaming and stream.columns == spark.read.parquet(f"{odd}/{name}.parquet").columns
