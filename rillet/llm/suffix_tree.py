@@ -4,10 +4,13 @@ A text is its lower-cased words, each closed by a space and the last by an end
 mark.  The tree keeps a context only if the bytes that follow it are
 distributed differently from those after its shorter suffix; each distribution
 is smoothed by that of the suffix.  What it takes to keep a context does not
-depend on the size of the corpus, so the tree grows with it and no machine
-holds it whole.  All contexts that end in the same three bytes are in one
-bucket.  The distinct windows of the training texts and of the texts to score
-meet there, and the answers go back to the texts.
+depend on the size of the corpus, so the tree grows with it.
+
+All contexts that end in the same three bytes are in one bucket, and so is all
+that a byte after them needs.  The distinct windows of the training texts meet
+by bucket, where the tree is grown and pruned at once.  The buckets that answer
+most for their size go to every task, up to a fixed number of bytes.  Only
+windows of other buckets travel to their part of the tree.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,10 @@ FREQUENT = 1e-6
 END, GAP = 10, 32
 #: Distinct windows that a task gathers before it passes them on.
 GATHERED = 4_000_000
+#: Bytes of the tree that go to every task.
+TREE_BYTES = 100_000_000
+#: Windows for a bucket that a task does not hold, with the row of each.
+ASKED = pa.list_(pa.struct([("bucket", pa.int32()), ("rows", pa.binary()), ("codes", pa.binary())]))
 
 
 def symbols(part: pa.RecordBatch) -> tuple[np.ndarray, Words]:
@@ -84,24 +91,15 @@ def _deal(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.argsort(bucket, kind="stable"), np.flatnonzero(sizes).astype(np.int32), np.cumsum(sizes[sizes > 0])
 
 
-def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """One binary value for each run of ``values``."""
-    offsets = np.concatenate([[0], ends * values.itemsize]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all rows, and where each row starts and the last ends."""
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data is not None else np.zeros(0, np.uint8)
-    return data.view(kind), (at - at[0]) // np.dtype(kind).itemsize
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress integers; the first bytes of sorted ones hardly change, so equal bytes are put together."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), "zstd", asbytes=True)
 
 
-def _runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Start and end of each run of rows with equal keys."""
-    cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], 0)) + 1
-    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys[0])])
+def _unsqueeze(data: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data, n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, n).T).view(kind).ravel()
 
 
 @dataclass
@@ -111,7 +109,7 @@ class Level:
     length: int
     contexts: np.ndarray
     totals: np.ndarray
-    pairs: np.ndarray  #: context and symbol
+    pairs: np.ndarray  #: place of the context, then symbol
     chances: np.ndarray
 
     def refine(self, codes: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -121,9 +119,26 @@ class Level:
         pair = _pairs(codes, self.length)
         context = pair >> np.uint64(8)
         at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        known = np.flatnonzero(self.contexts[at] == context)
+        at = at[known]
+        pair = (at << 8 | (pair[known] & np.uint64(255)).astype(np.int64)).astype(self.pairs.dtype)
         seen = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        unseen = np.where(self.contexts[at] == context, SMOOTH * chance / (self.totals[at] + SMOOTH), chance)
-        return np.where(self.pairs[seen] == pair, self.chances[seen], unseen)
+        chance = chance.copy()
+        chance[known] = np.where(self.pairs[seen] == pair, self.chances[seen], SMOOTH * chance[known] / (self.totals[at] + SMOOTH))
+        return chance
+
+
+def joined(levels: list[Level]) -> Level:
+    """One level from those of the same length of several buckets."""
+    contexts = np.concatenate([x.contexts for x in levels])
+    order = np.argsort(contexts)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    starts = np.cumsum([0, *(len(x.contexts) for x in levels)])
+    pairs = np.concatenate([place[(x.pairs >> 8) + start] << 8 | x.pairs & 255 for x, start in zip(levels, starts)])
+    by = np.argsort(pairs)
+    kind = np.uint32 if len(contexts) < 1 << 24 else np.int64
+    return Level(levels[0].length, contexts[order], np.concatenate([x.totals for x in levels])[order], pairs[by].astype(kind), np.concatenate([x.chances for x in levels])[by])
 
 
 def _pairs(codes: np.ndarray, length: int) -> np.ndarray:
@@ -151,143 +166,160 @@ def grow(codes: np.ndarray, times: np.ndarray, levels: list[Level], upto: int) -
         keep = (totals >= LEAST) & (np.add.reduceat(n * np.log(own / shorter), start) >= GAIN) | (length == 0)
         kept = keep[context]
         chance = np.where(kept, own, shorter)[at]
-        levels.append(Level(length, contexts[keep], totals[keep], pairs[kept], own[kept]))
+        place = (np.cumsum(keep) - 1)[context[kept]]
+        levels.append(Level(length, contexts[keep], totals[keep].astype(np.float32), place << 8 | (pairs[kept] & np.uint64(255)).astype(np.int64), own[kept].astype(np.float32)))
     return levels
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Counts of words (``word``, ``n``) and, packed by ``bucket``, of windows (``codes``, ``times``); still to be summed over tasks."""
+    """How often words (``short`` is false) and runs of three bytes (true) occur: ``short``, ``code``, ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, words = [], []
         for batch in batches:
             for part in slices(batch):
                 out, found = symbols(part)
-                grams.append(np.unique(windows(out)[0], return_counts=True))
+                codes = windows(out)[0]
+                short = (codes >> np.uint64(8 * (DEPTH + 2 - ROOT))).astype(np.uint32) << np.uint32(8) | (codes & np.uint64(255)).astype(np.uint32)
+                grams.append(np.unique(short, return_counts=True))
                 words.append(np.unique(found.hashes, return_counts=True))
-                if len(grams) == 8:
+                if len(words) == 16:
                     grams, words = [_merged(grams)], [_merged(words)]
-                    if len(grams[0][0]) + len(words[0][0]) > GATHERED:
-                        yield from rows(*grams[0], *words[0])
-                        grams, words = [], []
+                    if len(words[0][0]) > GATHERED:
+                        yield from rows(False, *words[0])
+                        words = []
         if grams:
-            yield from rows(*_merged(grams), *_merged(words))
+            yield from rows(True, *_merged(grams))
+        if words:
+            yield from rows(False, *_merged(words))
 
-    def rows(codes: np.ndarray, times: np.ndarray, words: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order, buckets, ends = _deal(codes)
-        none = pa.nulls(len(buckets), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(buckets), _packed(codes[order], ends), _packed(times[order].astype(np.int64), ends), none, none], names=names)
-        for at in range(0, len(words), 200_000):
-            part = pa.array(words[at : at + 200_000].view(np.int64))
-            none = [pa.nulls(len(part), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([*none, part, pa.array(n[at : at + 200_000].astype(np.int64))], names=names)
+    def rows(short: bool, codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(codes), 200_000):
+            part = codes[at : at + 200_000].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), short)), pa.array(part), pa.array(n[at : at + 200_000])], names=["short", "code", "n"])
 
-    names = ["bucket", "codes", "times", "word", "n"]
-    return stored(docs.select("text").mapInArrow(run, "bucket int, codes binary, times binary, word bigint, n bigint"), "counts")
+    found = docs.select("text").mapInArrow(run, "short boolean, code bigint, n bigint")
+    return stored(found.groupBy("short", "code").agg(F.sum("n").alias("n")), "counts")
 
 
 def short_contexts(counts: DataFrame) -> list[Level]:
-    """The levels of the tree above the buckets."""
-    low = np.uint64(8 * (DEPTH + 2 - ROOT))
+    """The levels of the tree above the buckets, from one row at most for each three bytes that occur."""
+    sums = counts.where("short").select("code", "n").orderBy("code").toPandas()
+    codes = sums["code"].to_numpy(np.int64).view(np.uint64)
+    whole = codes >> np.uint64(8) << np.uint64(8 * (DEPTH + 2 - ROOT)) | codes & np.uint64(255)
+    return grow(whole, sums["n"].to_numpy(np.int64), [], ROOT)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for batch in batches:
-            codes = _unpacked(batch["codes"], np.uint64)[0]
-            found = [_merged([*found, (codes >> low << low | codes & np.uint64(255), _unpacked(batch["times"], np.int64)[0])])]
-        yield pa.RecordBatch.from_arrays([pa.array(found[0][0].view(np.int64)), pa.array(found[0][1])], names=["code", "n"])
 
-    sums = counts.where("bucket is not null").select("codes", "times").mapInArrow(run, "code bigint, n bigint")
-    sums = sums.groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toPandas()  # at most one row for each three bytes that occur
-    return grow(sums["code"].to_numpy(np.int64).view(np.uint64), sums["n"].to_numpy(np.int64), [], ROOT)
+LEVELS = "bucket int, length int, windows bigint, contexts binary, totals binary, pairs binary, chances binary"
 
 
-def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """The log10 probability of each text: ``_row`` and ``_score``.
+def long_contexts(docs: DataFrame, top: Broadcast) -> DataFrame:
+    """The other levels of the tree, one row for each bucket and length."""
 
-    ``blocks`` holds the symbols of many texts as ``_symbols``, and as ``_row``
-    the number of the first; the others follow it.
-    """
-    top = blocks.sparkSession.sparkContext.broadcast(short_contexts(counts))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = []
+        for batch in batches:
+            for part in slices(batch):
+                grams.append(np.unique(windows(symbols(part)[0])[0], return_counts=True))
+                if len(grams) == 8:
+                    grams = [_merged(grams)]
+                    if len(grams[0][0]) > GATHERED:
+                        yield dealt(*grams[0])
+                        grams = []
+        if grams:
+            yield dealt(*_merged(grams))
+
+    def dealt(codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        order, buckets, ends = _deal(codes)
+        codes, times, starts = codes[order], times[order].astype(np.uint32), [0, *ends[:-1].tolist()]
+        packed = [[_squeeze(v[a:b]) for a, b in zip(starts, ends)] for v in (codes, times)]
+        return pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(ends - np.array(starts, np.int64)[: len(ends)]), *(pa.array(p, pa.binary()) for p in packed)], names=["bucket", "n", "codes", "times"])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, grams = -1, []
         for batch in batches:
-            out, at = _unpacked(batch["_symbols"], np.uint8)
-            for i, block in enumerate(batch["_row"].to_pylist()):
-                codes = np.unique(windows(out[at[i] : at[i + 1]])[0])
-                order, buckets, ends = _deal(codes)
-                yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.full(len(buckets), block)), _packed(codes[order], ends), pa.nulls(len(buckets), pa.binary())], names=["bucket", "block", "codes", "times"])
+            for row in batch.to_pylist():
+                if row["bucket"] != now and grams:
+                    yield grown(now, *_merged(grams))
+                    grams = []
+                now = row["bucket"]
+                grams.append((_unsqueeze(row["codes"], row["n"], np.uint64), _unsqueeze(row["times"], row["n"], np.uint32)))
+        if grams:
+            yield grown(now, *_merged(grams))
+
+    def grown(bucket: int, codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        levels = grow(codes, times, top.value, DEPTH + 1)[ROOT:]
+        made = [(bucket, x.length, int(times.sum()), *(v.tobytes() for v in (x.contexts, x.totals, x.pairs, x.chances))) for x in levels]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], kind) for i, kind in enumerate(kinds)], names=["bucket", "length", "windows", "contexts", "totals", "pairs", "chances"])
+
+    found = docs.select("text").mapInArrow(count, "bucket int, n bigint, codes binary, times binary")
+    return stored(found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(learn, LEVELS), "tree")
+
+
+def _level(row: dict) -> Level:
+    kinds = {"contexts": np.uint64, "totals": np.float32, "pairs": np.int64, "chances": np.float32}
+    return Level(row["length"], *(np.frombuffer(row[c], kind) for c, kind in kinds.items()))
+
+
+def shared_levels(tree: DataFrame, top: list[Level]) -> tuple[list[Level], np.ndarray]:
+    """The part of the tree for every task, and which buckets it covers."""
+    size = F.sum(F.length("contexts") * 1.5 + F.length("pairs"))
+    sizes = tree.groupBy("bucket").agg(size.alias("size"), F.max("windows").alias("windows")).toPandas()  # at most BUCKETS rows
+    sizes = sizes.assign(worth=sizes["windows"] / (sizes["size"] + 1)).sort_values(["worth", "bucket"], ascending=[False, True])
+    covered = sizes["bucket"][sizes["size"].cumsum() <= TREE_BYTES].tolist()
+    held = np.ones(BUCKETS, bool)  # buckets without contexts need none
+    held[sizes["bucket"]] = False
+    held[covered] = True
+    rows = tree.where(F.col("bucket").isin(covered)).orderBy("length", "bucket").collect()
+    levels = [[_level(r) for r in rows if r["length"] == length] for length in range(ROOT, DEPTH + 1)]
+    return top + [joined(own) for own in levels if own], held
+
+
+def far_scores(asked: DataFrame, tree: DataFrame, top: Broadcast) -> DataFrame:
+    """Sums of log10 chances of windows sent to their part of the tree: ``_row`` and ``_far``."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, learnt, levels = -1, [], None
+        now, levels = -1, []
         for batch in batches:
-            bucket, block = np.asarray(batch["bucket"]), np.asarray(batch["block"])
-            codes, at = _unpacked(batch["codes"], np.uint64)
-            times, until = _unpacked(batch["times"], np.int64)
-            value = np.zeros(len(codes), np.float32)
-            for start, end in _runs(bucket, block < 0) if len(bucket) else ():
-                if bucket[start] != now:
-                    now, learnt, levels = bucket[start], [], None
-                own = codes[at[start] : at[end]]
-                if block[start] < 0:
-                    learnt = [_merged([*learnt, (own, times[until[start] : until[end]])])]
+            for row in batch.to_pylist():
+                if row["bucket"] != now:
+                    now, levels = row["bucket"], []
+                if row["length"] is not None:
+                    levels.append(_level(row))
                     continue
-                if levels is None:
-                    levels = grow(*learnt[0], top.value, DEPTH + 1) if learnt else top.value
-                value[at[start] : at[end]] = np.log10(chances(own, levels))
-            made = pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], _packed(value, at[1:])], names=["block", "bucket", "data"])
-            yield made.filter(pa.array(block >= 0))
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, out, found = -1, None, []
-        for batch in batches:
-            block, bucket = np.asarray(batch["block"]), np.asarray(batch["bucket"])
-            data, at = _unpacked(batch["data"], np.uint8)
-            for start, end in _runs(block, bucket < 0) if len(block) else ():
-                own = data[at[start] : at[end]].copy()
-                if bucket[start] >= 0:
-                    found.append(own.view(np.float32))
-                    continue
-                if out is not None:
-                    yield sums(now, out, np.concatenate(found))
-                now, out, found = int(block[start]), own, []
-        if out is not None:
-            yield sums(now, out, np.concatenate(found))
-
-    def sums(block: int, out: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
-        codes, sizes = windows(out)
-        codes, at = np.unique(codes, return_inverse=True)
-        value = np.empty(len(codes))
-        value[_deal(codes)[0]] = found
-        score = np.bincount(np.repeat(np.arange(len(sizes)), sizes), value[at], len(sizes))
-        return pa.RecordBatch.from_arrays([pa.array(block + np.arange(len(sizes))), pa.array(score)], names=["_row", "_score"])
+                rows, at = np.unique(np.frombuffer(row["rows"], np.int64), return_inverse=True)
+                value = np.log10(chances(np.frombuffer(row["codes"], np.uint64), top.value + levels))
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, value, len(rows)))], names=["_row", "_far"])
 
-    asked = blocks.mapInArrow(ask, "bucket int, block bigint, codes binary, times binary")
-    learnt = counts.where("bucket is not null").select("bucket", F.lit(-1).cast("long").alias("block"), "codes", "times")
-    answers = learnt.unionByName(asked).repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(answer, "block bigint, bucket int, data binary")
-    texts = blocks.select(F.col("_row").alias("block"), F.lit(-1).alias("bucket"), F.col("_symbols").alias("data"))
-    return texts.unionByName(answers).repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(total, "_row bigint, _score double")
+    both = tree.unionByName(asked, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", F.col("length").asc_nulls_last())
+    return both.mapInArrow(answer, "_row bigint, _far double").groupBy("_row").agg(F.sum("_far").alias("_far"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score all ``docs`` with a tree learnt from ``training``.
 
-    Columns: those of ``docs`` but ``text``; ``n_tokens`` (words and one end);
-    ``n_known`` (tokens that training holds); ``train_tokens``; ``base_score``,
-    the log10 probability under smoothed word frequencies; and ``score``, that
-    under the tree.  Null and empty texts consist of the end alone.  Repeated
-    rows are scored one by one.  Without training texts both models are uniform.
+    Columns: those of ``docs`` but ``text`` and any named like these:
+    ``n_tokens`` (words and one end); ``n_known`` (tokens that training holds);
+    ``train_tokens``; ``base_score``, the log10 probability under smoothed word
+    frequencies; and ``score``, that under the tree.  Null and empty texts
+    consist of the end alone.  Repeated rows are scored one by one.  Without
+    training texts both models are uniform.
     """
+    spark, made_here = docs.sparkSession, {"text", "n_tokens", "n_known", "train_tokens", "base_score", "score"}
     counts = corpus_counts(training)
-    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    words = counts.where("not short").select(F.col("code").alias("word"), "n")
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).head()
     ends = training.count()
     total, distinct = sums["n"] + ends, sums["v"] + (ends > 0)
     often = words.where(F.col("n") >= FREQUENT * max(total, 1)).orderBy("word").toPandas()  # 1 / FREQUENT rows at most
     order = np.argsort(often["word"].to_numpy().view(np.uint64))
-    common = docs.sparkSession.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64)[order], often["n"].to_numpy()[order]))
+    common = spark.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64)[order], often["n"].to_numpy()[order]))
     floor = float(np.log10(total + 0.1 * (distinct + 1)))
-    kept = [f for f in docs.schema if f.name != "text"]
+    short = spark.sparkContext.broadcast(short_contexts(counts))
+    tree = long_contexts(training, short)
+    shared = spark.sparkContext.broadcast(shared_levels(tree, short.value))
+    kept = [f for f in docs.schema if f.name not in made_here and not f.name.startswith("_")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, times = common.value
@@ -296,31 +328,49 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 out, found = symbols(part)
+                score, far = tree_scores(out, row)
                 at = np.searchsorted(hashes, found.hashes)
                 met = (hashes[at] == found.hashes) & (times[at] > 0)
                 value = np.concatenate([[0.0], np.cumsum(np.where(met, np.log10(times[at] + 0.1), 0.0))])[found.texts]
-                share = np.concatenate([[0], np.cumsum(met)])[found.texts]
-                tail = pa.ListArray.from_arrays(pa.array(share_of(~met, found.texts), pa.int32()), pa.array(found.hashes[~met].view(np.int64)))
-                tokens = np.diff(found.texts) + 1
-                made = [tokens, np.diff(share) + (ends > 0), np.diff(value) + np.log10(ends + 0.1), row + np.arange(part.num_rows)]
-                block = pa.array([out.tobytes()] + [None] * (part.num_rows - 1), pa.binary())
+                known, rest = (np.concatenate([[0], np.cumsum(flags)])[found.texts] for flags in (met, ~met))
+                tail = pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(found.hashes[~met].view(np.int64)))
+                made = [np.diff(found.texts) + 1, np.diff(known) + (ends > 0), np.diff(value) + np.log10(ends + 0.1), score, row + np.arange(part.num_rows)]
+                asked = pa.array([far] + [None] * (part.num_rows - 1), ASKED)
                 row += part.num_rows
-                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *(pa.array(m) for m in made), tail, block], names=[*(f.name for f in kept), "_tokens", "_known", "_value", "_row", "_tail", "_symbols"])
-
-    def share_of(flags: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(flags)])[texts]
+                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *(pa.array(m) for m in made), tail, asked], names=[*(f.name for f in kept), "_tokens", "_known", "_value", "_near", "_row", "_tail", "_asked"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "_tokens bigint, _known bigint, _value double, _row bigint, _tail array<bigint>, _symbols binary"])
+    def tree_scores(out: np.ndarray, row: int) -> tuple[np.ndarray, list[dict]]:
+        """The score of each text as far as the tree is here, and the windows for other parts of it."""
+        levels, held = shared.value
+        codes, sizes = windows(out)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        codes, at = np.unique(codes, return_inverse=True)
+        value = np.log10(chances(codes, levels))
+        far = []
+        if not held.all():
+            order, buckets, stops = _deal(codes)
+            away = np.zeros(len(codes), np.int32)
+            away[order] = np.repeat(buckets + 1, np.diff(stops, prepend=0))
+            away[held[away - 1]] = 0
+            value[away > 0] = 0.0
+            some = np.flatnonzero(away[at])
+            some = some[np.argsort(away[at[some]], kind="stable")]
+            for own in np.split(some, np.flatnonzero(np.diff(away[at[some]])) + 1) if len(some) else ():
+                far.append({"bucket": away[at[own[0]]] - 1, "rows": (row + text[own]).tobytes(), "codes": codes[at[own]].tobytes()})
+        return np.bincount(text, value[at], len(sizes)), far
+
+    asked = "array<struct<bucket:int,rows:binary,codes:binary>>"
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"_tokens bigint, _known bigint, _value double, _near double, _row bigint, _tail array<bigint>, _asked {asked}"])
     rows = stored(docs.mapInArrow(run, schema), "scores")
-    scores = tree_scores(rows.where("_symbols is not null").select("_row", "_symbols"), counts)
     rare = rows.select("_row", F.explode("_tail").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("_row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("_more"), F.count("n").alias("_met"))
+    far = far_scores(rows.select(F.inline("_asked")), tree, short)
     nothing = F.lit(0)
-    return rows.join(scores, "_row").join(rare, "_row", "left").select(
+    return rows.drop("_tail", "_asked").join(rare, "_row", "left").join(far, "_row", "left").select(
         *[f.name for f in kept],
         F.col("_tokens").alias("n_tokens"),
         (F.col("_known") + F.coalesce("_met", nothing)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_value") + F.coalesce("_more", nothing) - F.col("_tokens") * floor).alias("base_score"),
-        F.col("_score").alias("score"),
+        (F.col("_near") + F.coalesce("_far", F.lit(0.0))).alias("score"),
     )
