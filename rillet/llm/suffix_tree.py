@@ -35,10 +35,10 @@ BUCKETS = 2048
 #: Least occurrences of a context and least gain in log-likelihood over the whole corpus for it to be kept, and the weight of the suffix.
 LEAST, GAIN, SMOOTH = 10, 10.0, 5.0
 #: Words from this share of all words on are few and go to every task; the counts of others are joined.
-FREQUENT = 1e-6
+FREQUENT = 4e-7
 END, GAP = 10, 32
 #: Distinct windows that a task gathers before it passes them on.
-GATHERED = 4_000_000
+GATHERED = 3_000_000
 #: Bytes of the tree that go to every task.
 TREE_BYTES = 100_000_000
 #: Windows for a bucket that a task does not hold, with the row of each.
@@ -68,25 +68,41 @@ def symbols(part: pa.RecordBatch) -> tuple[np.ndarray, Words]:
     return out, words
 
 
-def windows(out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each symbol of the texts, itself (lowest byte) below the bytes before it, the last one highest; and the length of each text."""
+def windows(out: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """For each symbol of the texts, itself (lowest byte) below the ``depth`` bytes before it, the last one highest; and the length of each text."""
     marks = np.flatnonzero(out == END).reshape(-1, DEPTH + 1)
-    code = out[DEPTH:].astype(np.uint64)
-    for back in range(1, DEPTH + 1):
-        code |= out[DEPTH - back : len(out) - back].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
+    kind = np.uint64 if depth > 3 else np.uint32
+    code = out[DEPTH:].astype(kind)
+    for back in range(1, depth + 1):
+        code |= out[DEPTH - back : len(out) - back].astype(kind) << kind(8 * (depth + 1 - back))
     real = np.ones(len(out), bool)
     real[marks[:, :DEPTH].ravel()] = False
     return code[real[DEPTH:]], marks[:, DEPTH] - marks[:, DEPTH - 1]
 
 
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+
+
 def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+    """The distinct keys of several sorted lists, and their counts in all of them."""
+    if len(found) == 1:
+        return found[0]
+    keys = np.concatenate([k for k, _ in found])
+    order = np.argsort(keys, kind="stable")
+    keys, times = keys[order], np.concatenate([n for _, n in found])[order]
+    starts = _starts(keys)
+    return keys[starts], np.add.reduceat(times, starts) if len(starts) else times
+
+
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    return (mix(codes >> np.uint64(8 * (DEPTH + 1 - ROOT))) % np.uint64(BUCKETS)).astype(np.int16)
 
 
 def _deal(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of windows by bucket, the buckets that occur and the end of each."""
-    bucket = (mix(codes >> np.uint64(8 * (DEPTH + 1 - ROOT))) % np.uint64(BUCKETS)).astype(np.int16)
+    bucket = _buckets(codes)
     sizes = np.bincount(bucket, minlength=BUCKETS)
     return np.argsort(bucket, kind="stable"), np.flatnonzero(sizes).astype(np.int32), np.cumsum(sizes[sizes > 0])
 
@@ -112,20 +128,28 @@ class Level:
     pairs: np.ndarray  #: place of the context, then symbol
     chances: np.ndarray
 
-    def refine(self, codes: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """The chance of each window's symbol, given that after the shorter suffix."""
-        if not len(self.contexts):
-            return chance
-        pair = _pairs(codes, self.length)
-        context = pair >> np.uint64(8)
-        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-        known = np.flatnonzero(self.contexts[at] == context)
+    def __getstate__(self) -> tuple:
+        arrays = (self.contexts, self.totals, self.pairs, self.chances)
+        return self.length, [(_squeeze(a), len(a), a.dtype.str) for a in arrays]
+
+    def __setstate__(self, state: tuple) -> None:
+        self.length, arrays = state
+        self.contexts, self.totals, self.pairs, self.chances = (_unsqueeze(*a) for a in arrays)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which windows have a context here, its place, and the chance of their symbol after it (0 if never seen there)."""
+        context = _contexts(codes, self.length)
+        starts = _starts(context)
+        if not len(self.contexts) or not len(starts):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.contexts, context[starts]), len(self.contexts) - 1)
+        at = np.where(self.contexts[at] == context[starts], at, -1)
+        at = np.repeat(at, np.diff(starts, append=len(codes)))
+        known = np.flatnonzero(at >= 0)
         at = at[known]
-        pair = (at << 8 | (pair[known] & np.uint64(255)).astype(np.int64)).astype(self.pairs.dtype)
+        pair = (at << 8 | (codes[known] & np.uint64(255)).astype(np.int64)).astype(self.pairs.dtype)
         seen = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        chance = chance.copy()
-        chance[known] = np.where(self.pairs[seen] == pair, self.chances[seen], SMOOTH * chance[known] / (self.totals[at] + SMOOTH))
-        return chance
+        return known, at, np.where(self.pairs[seen] == pair, self.chances[seen], 0.0)
 
 
 def joined(levels: list[Level]) -> Level:
@@ -141,33 +165,48 @@ def joined(levels: list[Level]) -> Level:
     return Level(levels[0].length, contexts[order], np.concatenate([x.totals for x in levels])[order], pairs[by].astype(kind), np.concatenate([x.chances for x in levels])[by])
 
 
-def _pairs(codes: np.ndarray, length: int) -> np.ndarray:
-    symbol = codes & np.uint64(255)
-    return (codes >> np.uint64(8 * (DEPTH + 1 - length))) << np.uint64(8) | symbol if length else symbol
+def _contexts(codes: np.ndarray, length: int) -> np.ndarray:
+    return codes >> np.uint64(8 * (DEPTH + 1 - length)) if length else np.zeros(len(codes), np.uint64)
 
 
 def chances(codes: np.ndarray, levels: list[Level]) -> np.ndarray:
-    """The chance of each window's symbol after its context."""
-    chance = np.full(len(codes), 1 / 256)
-    for level in levels:
-        chance = level.refine(codes, chance)
+    """The chance of each window's symbol after its longest context; fastest for sorted windows.
+
+    A symbol never seen after that context has a share of its chance after the next shorter one.
+    """
+    chance, open_ones = np.full(len(codes), 1.0), np.arange(len(codes))
+    for level in reversed(levels):
+        known, at, own = level.find(codes[open_ones])
+        chance[open_ones[known]] *= np.where(own > 0, own, SMOOTH / (level.totals[at] + SMOOTH))
+        done = np.zeros(len(open_ones), bool)
+        done[known[own > 0]] = True
+        open_ones = open_ones[~done]
+    chance[open_ones] /= 256
     return chance
 
 
 def grow(codes: np.ndarray, times: np.ndarray, levels: list[Level], upto: int) -> list[Level]:
-    """Add the levels below ``upto`` to those given, from distinct windows and their counts."""
+    """Add the levels below ``upto`` to those given, from distinct sorted windows and their counts."""
     levels, chance = list(levels), chances(codes, levels)
     for length in range(len(levels), upto if len(codes) else 0):
-        pairs, first, at = np.unique(_pairs(codes, length), return_index=True, return_inverse=True)
-        n, shorter = np.bincount(at, times, len(pairs)), chance[first]
-        contexts, start, context = np.unique(pairs >> np.uint64(8), return_index=True, return_inverse=True)
-        totals = np.add.reduceat(n, start)
-        own = (n + SMOOTH * shorter) / (totals[context] + SMOOTH)
-        keep = (totals >= LEAST) & (np.add.reduceat(n * np.log(own / shorter), start) >= GAIN) | (length == 0)
-        kept = keep[context]
-        chance = np.where(kept, own, shorter)[at]
-        place = (np.cumsum(keep) - 1)[context[kept]]
-        levels.append(Level(length, contexts[keep], totals[keep].astype(np.float32), place << 8 | (pairs[kept] & np.uint64(255)).astype(np.int64), own[kept].astype(np.float32)))
+        context = _contexts(codes, length)
+        starts = _starts(context)
+        totals, sizes = np.add.reduceat(times, starts), np.diff(starts, append=len(codes))
+        enough = (totals >= LEAST) | (length == 0)
+        some = np.flatnonzero(np.repeat(enough, sizes))
+        pair = np.repeat(np.arange(enough.sum()), sizes[enough]) << 8 | (codes[some] & np.uint64(255)).astype(np.int64)
+        order = np.argsort(pair, kind="stable")
+        pair, some = pair[order], some[order]
+        first = _starts(pair)
+        n, shorter, own_total = np.add.reduceat(times[some], first) if len(first) else first, chance[some[first]], totals[enough]
+        pair = pair[first]
+        own = (n + SMOOTH * shorter) / (own_total[pair >> 8] + SMOOTH)
+        gain = np.bincount(pair >> 8, n * np.log(own / shorter), len(own_total))
+        keep = (gain >= GAIN) | (length == 0)
+        kept = keep[pair >> 8]
+        chance[some] = np.repeat(np.where(kept, own, shorter), np.diff(first, append=len(some)))
+        place = (np.cumsum(keep) - 1)[pair[kept] >> 8]
+        levels.append(Level(length, context[starts[enough][keep]], own_total[keep].astype(np.float32), place << 8 | pair[kept] & 255, own[kept].astype(np.float32)))
     return levels
 
 
@@ -179,9 +218,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 out, found = symbols(part)
-                codes = windows(out)[0]
-                short = (codes >> np.uint64(8 * (DEPTH + 2 - ROOT))).astype(np.uint32) << np.uint32(8) | (codes & np.uint64(255)).astype(np.uint32)
-                grams.append(np.unique(short, return_counts=True))
+                grams.append(np.unique(windows(out, ROOT - 1)[0], return_counts=True))
                 words.append(np.unique(found.hashes, return_counts=True))
                 if len(words) == 16:
                     grams, words = [_merged(grams)], [_merged(words)]
@@ -221,7 +258,7 @@ def long_contexts(docs: DataFrame, top: Broadcast) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 grams.append(np.unique(windows(symbols(part)[0])[0], return_counts=True))
-                if len(grams) == 8:
+                if len(grams) == 4:
                     grams = [_merged(grams)]
                     if len(grams[0][0]) > GATHERED:
                         yield dealt(*grams[0])
@@ -344,20 +381,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         levels, held = shared.value
         codes, sizes = windows(out)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        codes, at = np.unique(codes, return_inverse=True)
-        value = np.log10(chances(codes, levels))
-        far = []
-        if not held.all():
-            order, buckets, stops = _deal(codes)
-            away = np.zeros(len(codes), np.int32)
-            away[order] = np.repeat(buckets + 1, np.diff(stops, prepend=0))
-            away[held[away - 1]] = 0
-            value[away > 0] = 0.0
-            some = np.flatnonzero(away[at])
-            some = some[np.argsort(away[at[some]], kind="stable")]
-            for own in np.split(some, np.flatnonzero(np.diff(away[at[some]])) + 1) if len(some) else ():
-                far.append({"bucket": away[at[own[0]]] - 1, "rows": (row + text[own]).tobytes(), "codes": codes[at[own]].tobytes()})
-        return np.bincount(text, value[at], len(sizes)), far
+        order = np.argsort(codes)
+        codes, text = codes[order], text[order]
+        bucket, far = _buckets(codes), []
+        here = held[bucket]
+        if not here.all():
+            some = np.flatnonzero(~here)
+            some = some[np.argsort(bucket[some], kind="stable")]
+            for own in np.split(some, _starts(bucket[some])[1:]):
+                far.append({"bucket": bucket[own[0]], "rows": (row + text[own]).tobytes(), "codes": codes[own].tobytes()})
+            codes, text = codes[here], text[here]
+        starts = _starts(codes)
+        value = np.repeat(np.log10(chances(codes[starts], levels)), np.diff(starts, append=len(codes)))
+        return np.bincount(text, value, len(sizes)), far
 
     asked = "array<struct<bucket:int,rows:binary,codes:binary>>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"_tokens bigint, _known bigint, _value double, _near double, _row bigint, _tail array<bigint>, _asked {asked}"])
