@@ -38,7 +38,7 @@ LEAST, GAIN, SMOOTH = 10, 10.0, 5.0
 FREQUENT = 4e-7
 END, GAP = 10, 32
 #: Distinct windows that a task gathers before it passes them on.
-GATHERED = 3_000_000
+GATHERED = 2_000_000
 #: Bytes of the tree that go to every task.
 TREE_BYTES = 100_000_000
 #: Windows for a bucket that a task does not hold, with the row of each.
@@ -109,7 +109,7 @@ def _deal(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _squeeze(values: np.ndarray) -> bytes:
     """Compress integers; the first bytes of sorted ones hardly change, so equal bytes are put together."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), "zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T), "zstd", asbytes=True)
 
 
 def _unsqueeze(data: bytes, n: int, kind: type) -> np.ndarray:
@@ -241,13 +241,15 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 def short_contexts(counts: DataFrame) -> list[Level]:
     """The levels of the tree above the buckets, from one row at most for each three bytes that occur."""
-    sums = counts.where("short").select("code", "n").orderBy("code").toPandas()
-    codes = sums["code"].to_numpy(np.int64).view(np.uint64)
+    sums = counts.where("short").select("code", "n").orderBy("code").toArrow()
+    codes = sums["code"].to_numpy().view(np.uint64)
     whole = codes >> np.uint64(8) << np.uint64(8 * (DEPTH + 2 - ROOT)) | codes & np.uint64(255)
-    return grow(whole, sums["n"].to_numpy(np.int64), [], ROOT)
+    return grow(whole, sums["n"].to_numpy(), [], ROOT)
 
 
-LEVELS = "bucket int, length int, windows bigint, contexts binary, totals binary, pairs binary, chances binary"
+#: Of each packed column, the number of values and their type.
+PACKED = {"contexts": ("n", np.uint64), "totals": ("n", np.float32), "pairs": ("m", np.int64), "chances": ("m", np.float32)}
+LEVELS = "bucket int, length int, windows bigint, n bigint, m bigint, contexts binary, totals binary, pairs binary, chances binary"
 
 
 def long_contexts(docs: DataFrame, top: Broadcast) -> DataFrame:
@@ -257,8 +259,9 @@ def long_contexts(docs: DataFrame, top: Broadcast) -> DataFrame:
         grams = []
         for batch in batches:
             for part in slices(batch):
-                grams.append(np.unique(windows(symbols(part)[0])[0], return_counts=True))
-                if len(grams) == 4:
+                codes, times = np.unique(windows(symbols(part)[0])[0], return_counts=True)
+                grams.append((codes, times.astype(np.uint32)))
+                if len(grams) == 3:
                     grams = [_merged(grams)]
                     if len(grams[0][0]) > GATHERED:
                         yield dealt(*grams[0])
@@ -268,7 +271,7 @@ def long_contexts(docs: DataFrame, top: Broadcast) -> DataFrame:
 
     def dealt(codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         order, buckets, ends = _deal(codes)
-        codes, times, starts = codes[order], times[order].astype(np.uint32), [0, *ends[:-1].tolist()]
+        codes, times, starts = codes[order], times[order], [0, *ends[:-1].tolist()]
         packed = [[_squeeze(v[a:b]) for a, b in zip(starts, ends)] for v in (codes, times)]
         return pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(ends - np.array(starts, np.int64)[: len(ends)]), *(pa.array(p, pa.binary()) for p in packed)], names=["bucket", "n", "codes", "times"])
 
@@ -280,37 +283,37 @@ def long_contexts(docs: DataFrame, top: Broadcast) -> DataFrame:
                     yield grown(now, *_merged(grams))
                     grams = []
                 now = row["bucket"]
-                grams.append((_unsqueeze(row["codes"], row["n"], np.uint64), _unsqueeze(row["times"], row["n"], np.uint32)))
+                grams.append((_unsqueeze(row["codes"], row["n"], np.uint64), _unsqueeze(row["times"], row["n"], np.uint32).astype(np.int64)))
         if grams:
             yield grown(now, *_merged(grams))
 
     def grown(bucket: int, codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         levels = grow(codes, times, top.value, DEPTH + 1)[ROOT:]
-        made = [(bucket, x.length, int(times.sum()), *(v.tobytes() for v in (x.contexts, x.totals, x.pairs, x.chances))) for x in levels]
-        kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], kind) for i, kind in enumerate(kinds)], names=["bucket", "length", "windows", "contexts", "totals", "pairs", "chances"])
+        made = [(bucket, x.length, int(times.sum()), len(x.contexts), len(x.pairs), *(_squeeze(getattr(x, c)) for c in PACKED)) for x in levels]
+        kinds = [pa.int32(), pa.int32(), *[pa.int64()] * 3, *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], kind) for i, kind in enumerate(kinds)], names=["bucket", "length", "windows", "n", "m", *PACKED])
 
     found = docs.select("text").mapInArrow(count, "bucket int, n bigint, codes binary, times binary")
     return stored(found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(learn, LEVELS), "tree")
 
 
 def _level(row: dict) -> Level:
-    kinds = {"contexts": np.uint64, "totals": np.float32, "pairs": np.int64, "chances": np.float32}
-    return Level(row["length"], *(np.frombuffer(row[c], kind) for c, kind in kinds.items()))
+    return Level(row["length"], *(_unsqueeze(row[c], row[n], kind) for c, (n, kind) in PACKED.items()))
 
 
 def shared_levels(tree: DataFrame, top: list[Level]) -> tuple[list[Level], np.ndarray]:
     """The part of the tree for every task, and which buckets it covers."""
-    size = F.sum(F.length("contexts") * 1.5 + F.length("pairs"))
-    sizes = tree.groupBy("bucket").agg(size.alias("size"), F.max("windows").alias("windows")).toPandas()  # at most BUCKETS rows
+    sizes = tree.groupBy("bucket").agg(F.sum(12 * F.col("n") + 8 * F.col("m")).alias("size"), F.max("windows").alias("windows")).toPandas()  # at most BUCKETS rows
     sizes = sizes.assign(worth=sizes["windows"] / (sizes["size"] + 1)).sort_values(["worth", "bucket"], ascending=[False, True])
     covered = sizes["bucket"][sizes["size"].cumsum() <= TREE_BYTES].tolist()
     held = np.ones(BUCKETS, bool)  # buckets without contexts need none
     held[sizes["bucket"]] = False
     held[covered] = True
-    rows = tree.where(F.col("bucket").isin(covered)).orderBy("length", "bucket").collect()
-    levels = [[_level(r) for r in rows if r["length"] == length] for length in range(ROOT, DEPTH + 1)]
-    return top + [joined(own) for own in levels if own], held
+    levels = list(top)
+    for length in range(ROOT, DEPTH + 1) if covered else ():
+        rows = tree.where((F.col("length") == length) & F.col("bucket").isin(covered)).orderBy("bucket").toArrow()
+        levels.append(joined([_level(row) for batch in rows.to_batches(100) for row in batch.to_pylist()]))
+    return levels, held
 
 
 def far_scores(asked: DataFrame, tree: DataFrame, top: Broadcast) -> DataFrame:
@@ -349,7 +352,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).head()
     ends = training.count()
     total, distinct = sums["n"] + ends, sums["v"] + (ends > 0)
-    often = words.where(F.col("n") >= FREQUENT * max(total, 1)).orderBy("word").toPandas()  # 1 / FREQUENT rows at most
+    often = words.where(F.col("n") >= FREQUENT * max(total, 1)).toArrow()  # 1 / FREQUENT rows at most
     order = np.argsort(often["word"].to_numpy().view(np.uint64))
     common = spark.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64)[order], often["n"].to_numpy()[order]))
     floor = float(np.log10(total + 0.1 * (distinct + 1)))
@@ -380,7 +383,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         """The score of each text as far as the tree is here, and the windows for other parts of it."""
         levels, held = shared.value
         codes, sizes = windows(out)
-        text = np.repeat(np.arange(len(sizes)), sizes)
+        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         order = np.argsort(codes)
         codes, text = codes[order], text[order]
         bucket, far = _buckets(codes), []
@@ -389,7 +392,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             some = np.flatnonzero(~here)
             some = some[np.argsort(bucket[some], kind="stable")]
             for own in np.split(some, _starts(bucket[some])[1:]):
-                far.append({"bucket": bucket[own[0]], "rows": (row + text[own]).tobytes(), "codes": codes[own].tobytes()})
+                far.append({"bucket": bucket[own[0]], "rows": (row + text[own].astype(np.int64)).tobytes(), "codes": codes[own].tobytes()})
             codes, text = codes[here], text[here]
         starts = _starts(codes)
         value = np.repeat(np.log10(chances(codes[starts], levels)), np.diff(starts, append=len(codes)))

@@ -120,6 +120,45 @@ def test_suffix_tree_keeps_a_rare_language_in_a_large_corpus(spark):
     assert got["score"] > -0.25 * len(rare[30].encode())
 
 
+@pytest.mark.parametrize("shared", [suffix_tree.TREE_BYTES, 20_000, 0])
+def test_suffix_tree_scores_equal_a_plain_one(spark, monkeypatch, shared):
+    monkeypatch.setattr(suffix_tree, "TREE_BYTES", shared)
+    texts = [prose(i, 200) for i in range(40)] + [None, "", "É ß  x"]
+
+    def symbols_of(text: str | None) -> bytes:
+        return b"\n" * suffix_tree.DEPTH + b" ".join((text or "").lower().encode().split()) + (b" " if (text or "").split() else b"") + b"\n"
+
+    def steps(text: str | None):
+        own = symbols_of(text)
+        own = own[:-2] + b"\n" if own[-2:-1] == b" " else own
+        return [(own[i - suffix_tree.DEPTH : i], own[i]) for i in range(suffix_tree.DEPTH, len(own))]
+
+    seen: dict = {}
+    for context, symbol in (step for text in texts for step in steps(text)):
+        for length in range(suffix_tree.DEPTH + 1):
+            own = seen.setdefault(context[suffix_tree.DEPTH - length :], {})
+            own[symbol] = own.get(symbol, 0) + 1
+    known: dict = {}
+
+    def chance(context: bytes, symbol: int) -> float:
+        if (context, symbol) not in known:
+            below = chance(context[1:], symbol) if context else 1 / 256
+            own = seen.get(context, {})
+            total = sum(own.values())
+            kept = not context or total >= suffix_tree.LEAST and gain(context, own, total) >= suffix_tree.GAIN
+            known[context, symbol] = (own.get(symbol, 0) + suffix_tree.SMOOTH * below) / (total + suffix_tree.SMOOTH) if kept else below
+        return known[context, symbol]
+
+    def gain(context: bytes, own: dict, total: int) -> float:
+        below = {s: chance(context[1:], s) for s in own}
+        return sum(n * np.log((n + suffix_tree.SMOOTH * below[s]) / (total + suffix_tree.SMOOTH) / below[s]) for s, n in own.items())
+
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, score string")
+    for row in suffix_tree.score_texts(table, table).collect():
+        want = sum(np.log10(chance(*step)) for step in steps(texts[row["doc_id"]]))
+        assert row["score"] == pytest.approx(want, rel=1e-5)
+
+
 def test_quality_on_held_out_rows(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 60).split()), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
