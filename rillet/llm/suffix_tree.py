@@ -93,7 +93,7 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     order = np.argsort(keys, kind="stable")
     keys, times = keys[order], np.concatenate([n for _, n in found])[order]
     starts = _starts(keys)
-    return keys[starts], np.add.reduceat(times, starts) if len(starts) else times
+    return keys[starts], np.add.reduceat(times, starts, dtype=times.dtype) if len(starts) else times
 
 
 def _buckets(codes: np.ndarray) -> np.ndarray:
