@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import activity, asof, enrichment, hashtags, mandelbrot, related, stats, tallies, udfs, words
+from rillet.operators import activity, asof, enrichment, hashtags, mandelbrot, related, stats, summaries, tallies, topics, udfs, words
 from rillet.sources import files
 from rillet.sources.tables import read_table
 from rillet.sources.workspace import new_folder
@@ -134,6 +134,17 @@ def coordinated_authors(spark: SparkSession, root: str) -> DataFrame:
     return related.coordinated_authors(_posts(spark, root))
 
 
+def active_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Store hourly summaries of all posts and answer every period from them."""
+    folder = new_folder(spark, "post-summaries")
+    summaries.add_summaries(_posts(spark, root), folder, "all")
+    return summaries.active_authors(spark.read.schema(summaries.SUMMARIES).parquet(folder))
+
+
+def hashtag_topics(spark: SparkSession, root: str) -> DataFrame:
+    return topics.hashtag_topics(_posts(spark, root))
+
+
 def post_readings(spark: SparkSession, root: str) -> DataFrame:
     return asof.post_readings(_posts(spark, root), _readings(spark, root))
 

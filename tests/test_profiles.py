@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import bag, duck
-from rillet.operators import activity, asof, enrichment, hashtags, mandelbrot, related, stats
+from rillet.operators import activity, asof, enrichment, hashtags, mandelbrot, related, stats, topics
 from rillet.plans import queries as q
 from rillet.plans.jobs import run_job, run_stream
 from rillet.sources.tables import SCHEMAS
@@ -26,6 +26,7 @@ SQL = {
     q.reading_timeline: stats.READING_TIMELINE_SQL,
     q.related_authors: related.RELATED_AUTHORS_SQL,
     q.coordinated_authors: related.COORDINATED_AUTHORS_SQL,
+    q.hashtag_topics: topics.HASHTAG_TOPICS_SQL,
     q.post_readings: asof.POST_READINGS_SQL,
 }
 
