@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import activity, asof, enrichment, hashtags, mandelbrot, related, stats, summaries, tallies, topics, udfs, words
+from rillet.operators import activity, asof, enrichment, hashtags, levels, mandelbrot, related, stats, summaries, tallies, topics, udfs, words
 from rillet.sources import files
 from rillet.sources.tables import read_table
 from rillet.sources.workspace import new_folder
@@ -265,6 +265,10 @@ def reading_timeline(spark: SparkSession, root: str) -> DataFrame:
     return stats.reading_timeline(_readings(spark, root))
 
 
+def reading_levels(spark: SparkSession, root: str) -> DataFrame:
+    return levels.reading_levels(_readings(spark, root))
+
+
 def means_report(spark: SparkSession, root: str) -> DataFrame:
     return _text_round_trip(spark, stats.means_report(_readings(spark, root)), "means-report")
 
