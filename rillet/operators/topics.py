@@ -1,10 +1,12 @@
-"""Topics of hashtags: groups that keep the same company, found by passing labels along links."""
+"""Hashtags that belong together: topics, found by passing labels along links, and sets that many posts use."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.text import hashtag_array, may_hold_hashtag
 from rillet.operators.hashtags import HASHTAG_AUTHOR_REACH_SQL, RELATED_HASHTAGS_SQL, hashtag_tokens, related_hashtags
 from rillet.sources.workspace import stored
 
@@ -51,3 +53,23 @@ def hashtag_topics(posts: DataFrame, line: str = "line", rounds: int = ROUNDS) -
     links = related.unionByName(related.toDF("related", "hashtag")).unionByName(uses.select("hashtag", F.col("hashtag").alias("related")))
     topics = spread_labels(stored(links.distinct().toDF("node", "linked"), "links"), rounds)
     return topics.toDF("hashtag", "topic").join(uses, "hashtag")
+
+
+def frequent_hashtag_sets(posts: DataFrame, one_in: int = 200, least_posts: int = 3, least_size: int = 3, line: str = "line") -> DataFrame:
+    """(hashtags, size, posts, share): sets that at least one in ``one_in`` tagged posts, and ``least_posts``, use together.
+
+    Patterns grow on projections of the posts to the hashtags that are frequent
+    beside those already chosen, each in a task of its own, so no set is counted
+    that has an infrequent part.
+    """
+    tags = F.array_distinct(hashtag_array(line)).alias("items")
+    tagged = posts.filter(may_hold_hashtag(line)).select("post_id", tags).where(F.size("items") > 0)
+    tagged = stored(tagged.groupBy("post_id").agg(F.any_value("items").alias("items")).select("items"), "tagged-posts")
+    total = tagged.count()
+    needed = max(least_posts, -(-total // one_in))
+    # Half a post less, so that rounding cannot lose sets at the limit.
+    model = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1)), minConfidence=1.0).fit(tagged)
+    found = model.freqItemsets.where((F.size("items") >= least_size) & (F.col("freq") >= needed))
+    return found.select(
+        F.array_join(F.array_sort("items"), " ").alias("hashtags"), F.size("items").alias("size"), F.col("freq").alias("posts"), (F.col("freq") / total).alias("share")
+    )

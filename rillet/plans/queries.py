@@ -141,6 +141,10 @@ def active_authors(spark: SparkSession, root: str) -> DataFrame:
     return summaries.active_authors(spark.read.schema(summaries.SUMMARIES).parquet(folder))
 
 
+def frequent_hashtag_sets(spark: SparkSession, root: str) -> DataFrame:
+    return topics.frequent_hashtag_sets(_posts(spark, root))
+
+
 def hashtag_topics(spark: SparkSession, root: str) -> DataFrame:
     return topics.hashtag_topics(_posts(spark, root))
 
