@@ -29,7 +29,7 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 #: Pieces in which a table is replayed.
-PIECES = 3
+PIECES = 2
 
 
 def _replay(spark: SparkSession, root: str, name: str, arrival: str, run: Callable[[DataFrame], object]) -> object:
