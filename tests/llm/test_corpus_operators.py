@@ -92,6 +92,27 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     assert near_duplicates.duplicate_groups(empty).count() == 0
 
 
+def test_texts_of_common_lines_form_no_family(spark):
+    lines, draw = [prose(i, 12) for i in range(80)], random.Random(6)
+    rows = [(i, " ".join(draw.sample(lines, 8))) for i in range(1500)]
+    rows += [(2000 + i, rows[i][1] + f" end{i}") for i in range(100)]
+    signed = near_duplicates.signed(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = near_duplicates.families(signed.withColumnRenamed("doc_id", "own"))
+    assert found.groupBy("root").count().agg(F.max("count")).head()[0] < 100
+    alike = {r["node"]: r["root"] for r in found.collect()}
+    assert all(alike[i] == alike[2000 + i] for i in range(100))
+
+
+def test_links_at_the_limit_are_found(spark):
+    # Each pair shares 300 of 400 shingles, in groups of words that no other pair has.
+    rows = []
+    for i in range(400):
+        words = [f"w{i}x{n}" for n in range(354)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:304], *(f"v{i}x{n}" for n in range(50))]))]
+    got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert got.where("component_id = doc_id - doc_id % 2").count() == 800
+
+
 def test_suffix_tree_comes_close_to_the_source_of_unseen_text(spark, docs, empty):
     # The probability of each text is known: one of 12 syllables, each followed by a space one time in four.
     def made_up(seed: int) -> str:
