@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import activity, asof, enrichment, hashtags, levels, mandelbrot, related, stats, summaries, tallies, topics, udfs, words
+from rillet.operators import activity, asof, enrichment, hashtags, histories, levels, mandelbrot, related, stats, summaries, tallies, topics, udfs, words
 from rillet.sources import files
 from rillet.sources.tables import read_table
-from rillet.sources.workspace import new_folder
+from rillet.sources.workspace import new_folder, stored
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +205,11 @@ def attr_key_repairs(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.attr_key_repairs(_facts(spark, root), _dim(spark, root))
 
 
+def car_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history of each car's attr."""
+    return stored(histories.car_attribute_history(_facts(spark, root)), "car-history")
+
+
 def file_enrichment(spark: SparkSession, root: str, delimiter: str = "|") -> DataFrame:
     """The enrichment job on files: JSON lines as text, dimension and result as delimited text."""
     lines, keys, result = (new_folder(spark, f"enrichment-{part}") for part in ("lines", "keys", "result"))

@@ -14,10 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import words
+from rillet.operators import erasure, hashtags, words
 from rillet.sources import files
 from rillet.sources.keyed_table import KeyedTable
-from rillet.sources.tables import read_table, table_path
+from rillet.sources.tables import SCHEMAS, read_table, table_path
 from rillet.sources.workspace import new_folder
 from rillet.streaming import jobs
 from rillet.streaming.arrivals import land_by_arrival
@@ -128,6 +128,18 @@ def word_count_upsert(spark: SparkSession, root: str) -> DataFrame:
     return fold_increment(table, posts, cutoff).current()
 
 
+def erase_busiest_author(spark: SparkSession, root: str) -> DataFrame:
+    """Store posts and their hashtag counts, erase the author with the most posts from both, and return the counts."""
+    given = read_table(spark, root, "posts")
+    posts = KeyedTable(spark, new_folder(spark, "kept-posts"), ["author_id"], SCHEMAS["posts"])
+    counts = KeyedTable(spark, new_folder(spark, "kept-hashtags"), ["hashtag"], jobs.HASHTAG_COUNTS)
+    posts.replace_all(given, "all")
+    counts.replace_all(hashtags.hashtag_counts(given), "all")
+    busiest = given.groupBy("author_id").count().orderBy(F.desc("count"), "author_id").limit(1)
+    erasure.erase_authors(posts, counts, busiest, "busiest author")
+    return counts.current()
+
+
 def fold_increment(table: KeyedTable, posts: DataFrame, cutoff) -> KeyedTable:
     """Existing counts of rows before ``cutoff``, then the increment from ``cutoff`` on."""
     before = posts.filter(F.col("ingested_at") < F.lit(cutoff)) if cutoff is not None else posts.limit(0)

@@ -36,6 +36,7 @@ class KeyedTable:
         self.key = list(key)
         self.schema = schema
         self.parts = parts if key else 1
+        self._made: set[tuple[int, int]] = set()
 
     # -- commit log --------------------------------------------------------
     def _commits_path(self) -> str:
@@ -77,6 +78,10 @@ class KeyedTable:
         """The latest committed table (empty before the first merge)."""
         return self._read()
 
+    def parts_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of the parts in which rows with these keys lie, if there are any."""
+        return self._read({r[0] for r in keys.select(self._part()).distinct().collect()})
+
     def applied(self, merge_id: str) -> bool:
         log = self._commits()
         return log is not None and log.filter(F.col("merge_id") == merge_id).limit(1).count() > 0
@@ -96,6 +101,7 @@ class KeyedTable:
         dealt.write.mode("overwrite").partitionBy("part").parquet(self._version_path(version))
         entry = self.spark.createDataFrame([(version, merge_id, sorted(parts))], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._commits_path())
+        self._made |= {(version, part) for part in parts}
 
     def _merge(self, updates: DataFrame, merge_id: str, combine) -> bool:
         if self.applied(merge_id):
@@ -116,13 +122,37 @@ class KeyedTable:
         return self._merge(updates, merge_id, combine)
 
     def add_counts(self, increments: DataFrame, value: str, merge_id: str) -> bool:
-        """Upsert by addition: ``value`` of new keys is inserted, of old keys added."""
+        """Upsert by addition: ``value`` of new keys is inserted, of old keys added; a key whose sum is 0 goes."""
         def combine(own: DataFrame, new: DataFrame) -> DataFrame:
             both = own.unionByName(new.select(*own.columns))
-            return both.groupBy(*self.key).agg(F.sum(value).cast("bigint").alias(value)).select(*own.columns)
+            return both.groupBy(*self.key).agg(F.sum(value).cast("bigint").alias(value)).where(F.col(value) != 0).select(*own.columns)
 
         return self._merge(increments, merge_id, combine)
 
+    def remove_rows(self, keys: DataFrame, merge_id: str) -> bool:
+        """Remove all rows with these keys."""
+        return self._merge(keys.select(*self.key), merge_id, lambda own, gone: own.join(gone, self.key, "left_anti"))
+
+    def drop_replaced(self) -> list[str]:
+        """Delete the versions of parts that this object wrote and has replaced since.
+
+        Returns the folders of other replaced versions, which it leaves to their owner.
+        """
+        log, last, left = self._commits(), self.written_parts(), []
+        if log is None:
+            return left
+        for version, part in log.select("version", F.explode("parts")).distinct().collect():  # a row for each part of each merge
+            folder = os.path.join(self._version_path(version), f"part={part}")
+            if last[part] == version:
+                continue
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+            if (version, part) in self._made:
+                files.delete(path, True)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
     def replace_all(self, table: DataFrame, merge_id: str) -> bool:
         """Make ``table`` the whole content."""
         if self.applied(merge_id):
