@@ -1,9 +1,10 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Documents are labelled, tokens are not.  Words that occur in toxic documents
-far more often than chance allows form a lexicon, and their occurrences in
-toxic documents are the labelled tokens.  The field has a weight for each
-lexicon word, one for all other words and one for each transition.  Texts are
+Documents are labelled, tokens are not.  Words and beginnings of words that
+occur in toxic documents far more often than chance allows form a lexicon, and
+their occurrences in toxic documents are the labelled tokens.  Beginnings catch
+a stem whose every inflected form is rare.  The field has a weight for each
+lexicon entry, one for all other words and one for each transition.  Texts are
 tagged in segments of fixed length; forward-backward marginals give the
 offending spans and, together, the document's score.
 """
@@ -18,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.words import LOWER, slices, split_words, text_bytes
+from rillet.llm.words import LOWER, Words, hash_spans, mix, slices, split_words, text_bytes
 from rillet.sources.workspace import stored
 
 #: At most this many labelled documents, chosen by a hash of their id, are used for training.
 TRAINING_DOCUMENTS = 20_000
-#: Least log-likelihood ratio and share of toxic documents for a word to enter the lexicon.
-LEAST_RATIO, LEAST_SHARE, LEXICON = 30.0, 0.5, 2_000
+#: Least log-likelihood ratio of an entry of the lexicon, and the size of the lexicon.
+LEAST_RATIO, LEXICON = 30.0, 10_000
+#: Least share of toxic texts among those with an entry.  Where no such entry explains a toxic text, weaker ones may.
+CLEAR_SHARE, LEAST_SHARE = 0.8, 0.5
+#: Lengths in bytes of the beginnings, the longest first.
+STEMS = np.arange(10, 3, -1)
 SEGMENT = 50
 STEPS, RATE, PENALTY = 300, 0.5, 1e-4
 
@@ -70,12 +75,20 @@ def forward_backward(score: np.ndarray, moves: np.ndarray, real: np.ndarray) ->
     return np.where(real, chance, 0.0), pairs.sum(0)
 
 
-def _segments(hashes: np.ndarray, texts: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts into segments: lexicon numbers (0: other word), which places are real, the text and first word of each."""
-    number = np.zeros(len(hashes), np.int32)
-    if len(lexicon):
-        at = np.minimum(np.searchsorted(lexicon, hashes), len(lexicon) - 1)
-        number = np.where(lexicon[at] == hashes, at + 1, 0).astype(np.int32)
+def _entries(data: np.ndarray, words: Words) -> np.ndarray:
+    """The codes under which each word may stand in the lexicon, the most specific first; 0 where it is too short."""
+    ends = words.starts[:, None] + STEMS
+    longer = ends < words.ends[:, None]
+    stems = hash_spans(LOWER[data], words.starts[:, None], np.where(longer, ends, words.starts[:, None]))
+    return np.concatenate([words.hashes[:, None], np.where(longer, mix(stems + np.uint64(1)), np.uint64(0))], 1)
+
+
+def _segments(entries: np.ndarray, texts: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into segments: numbers of lexicon entries (0: other word), which places are real, the text and first word of each."""
+    number = np.zeros(len(entries), np.int32)
+    for codes in entries.T if len(lexicon) else ():
+        at = np.minimum(np.searchsorted(lexicon, codes), len(lexicon) - 1)
+        number = np.where((number == 0) & (lexicon[at] == codes), at + 1, number).astype(np.int32)
     parts = -(-np.diff(texts) // SEGMENT)
     text = np.repeat(np.arange(len(parts)), parts)
     first = texts[:-1][text] + SEGMENT * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
@@ -89,41 +102,67 @@ def _words(part: pa.RecordBatch):
     return data, offsets, split_words(LOWER[data], offsets, LETTERS)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Field:
-    """Learn from the documents that ``labels`` (``doc_id``, ``label`` 0 or 1) marks.
-
-    Without both classes nothing is toxic.
-    """
-    order = F.xxhash64("doc_id")
-    chosen = labels.where("label in (0, 1)").orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id", F.col("label").cast("int").alias("label"))
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").distinct(), "labelled")
+def _telling(sample: DataFrame, least: float) -> np.ndarray:
+    """Sorted codes of the entries that toxic texts hold more often than chance allows, in a share of ``least`` or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                _, _, words = _words(part)
+                data, _, words = _words(part)
+                entries = _entries(data, words)
                 text = np.repeat(np.arange(part.num_rows), np.diff(words.texts))
-                pairs = np.unique(np.stack([words.hashes, text.astype(np.uint64)], 1), axis=0)
-                toxic = np.asarray(part["label"])[pairs[:, 1].astype(np.int64)]
-                codes, at = np.unique(pairs[:, 0], return_inverse=True)
+                text, codes = np.broadcast_to(text[:, None], entries.shape)[entries != 0], entries[entries != 0]
+                once = np.unique(mix(codes ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)[1]
+                toxic = np.asarray(part["label"])[text[once]]
+                codes, at = np.unique(codes[once], return_inverse=True)
                 bad = np.bincount(at, toxic, minlength=len(codes)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(bad), pa.array(np.bincount(at, minlength=len(codes)))], names=["word", "bad", "all"])
 
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     bad, every = totals.get(1, 0), sum(totals.values())
     if not 0 < bad < every:
-        return Field(np.zeros(0, np.uint64), np.array([-30.0]), np.zeros((2, 2)))
+        return np.zeros(0, np.uint64)
     words = sample.mapInArrow(count, "word bigint, bad bigint, all bigint").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"))
     share, rate = F.col("bad") / F.col("all"), bad / every
     ratio = 2 * (F.col("bad") * F.log(share / rate) + F.when(share < 1, (F.col("all") - F.col("bad")) * F.log((1 - share) / (1 - rate))).otherwise(0.0))
-    found = words.where((F.col("bad") > 0) & (share >= LEAST_SHARE)).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-    lexicon = np.sort(np.array([r["word"] for r in found.orderBy(F.desc("ratio"), "word").limit(LEXICON).collect()], np.int64).view(np.uint64))
+    found = words.where((F.col("bad") > 0) & (share >= least)).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
+    return np.sort(np.array([r["word"] for r in found.orderBy(F.desc("ratio"), "word").limit(LEXICON).collect()], np.int64).view(np.uint64))
+
+
+def _without(sample: DataFrame, lexicon: np.ndarray) -> DataFrame:
+    """The texts that hold no entry of ``lexicon``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                data, _, words = _words(part)
+                text = np.repeat(np.arange(part.num_rows), np.diff(words.texts))
+                held = np.bincount(text, np.isin(_entries(data, words), lexicon).any(1), part.num_rows)
+                yield part.filter(pa.array(held == 0))
+
+    return stored(sample.mapInArrow(run, sample.schema), "unexplained")
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Field:
+    """Learn from the documents that ``labels`` (``doc_id``, ``label`` 0 or 1) marks.
+
+    Without both classes nothing is toxic.
+    """
+    order = F.xxhash64("doc_id")
+    chosen = labels.where("label in (0, 1)").orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id", F.col("label").cast("int").alias("label"))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").distinct(), "labelled")
+
+    labels = {r[0] for r in sample.select("label").distinct().collect()}
+    if labels != {0, 1}:
+        return Field(np.zeros(0, np.uint64), np.array([-30.0]), np.zeros((2, 2)))
+    clear = _telling(sample, CLEAR_SHARE)
+    lexicon = np.union1d(clear, _telling(_without(sample, clear), LEAST_SHARE))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                _, _, words = _words(part)
-                seen, real, text, _ = _segments(words.hashes, words.texts, lexicon)
+                data, _, words = _words(part)
+                seen, real, text, _ = _segments(_entries(data, words), words.texts, lexicon)
                 label = np.asarray(part["label"])[text]
                 rows = np.concatenate([label[:, None], real.sum(1)[:, None], seen], 1).astype(np.int32) if len(text) else np.zeros((0, SEGMENT + 2), np.int32)
                 rows, times = np.unique(rows, axis=0, return_counts=True)
@@ -167,7 +206,7 @@ def tag(docs: DataFrame, field: Field, least: float = 0.5) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 data, offsets, words = _words(part)
-                seen, real, text, first = _segments(words.hashes, words.texts, field.lexicon)
+                seen, real, text, first = _segments(_entries(data, words), words.texts, field.lexicon)
                 calm, spans = np.zeros(part.num_rows), [[] for _ in range(part.num_rows)]
                 busy = np.flatnonzero(seen.any(1)) if len(text) else np.zeros(0, np.int64)
                 if len(busy):

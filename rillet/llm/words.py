@@ -79,6 +79,14 @@ class Words:
     hashes: np.ndarray  #: 64-bit hash of each word
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from ``starts`` to ``ends``; equal bytes have equal hashes wherever they are."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=sums[1:])
+    down = _power("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, member: np.ndarray = NOT_SPACE) -> Words:
     """Find the maximal runs of ``member`` bytes within each text and hash them."""
     inside = np.zeros(len(data) + 1, bool)
@@ -90,7 +98,4 @@ def split_words(data: np.ndarray, offsets: np.ndarray, member: np.ndarray = NOT_
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=sums[1:])
-    down = _power("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return Words(starts, ends, np.searchsorted(starts, offsets), mix((sums[ends] - sums[starts]) * down[starts]))
+    return Words(starts, ends, np.searchsorted(starts, offsets), hash_spans(data, starts, ends))

@@ -205,6 +205,16 @@ def test_toxic_words_are_found_with_offsets(spark, docs, empty):
     assert {r["score"] for r in toxicity.tag(docs, none).collect()} == {0.0}
 
 
+def test_rare_forms_of_a_toxic_stem_are_found(spark):
+    # Made-up text with a made-up offensive stem; hardly any of its forms occurs twice.
+    rows = [(i, prose(i, 40) + (f" grobzak{prose(-i, 1)}" if i % 8 == 0 else "") + " grob " + prose(-i, 20), int(i % 8 == 0)) for i in range(1, 800)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    field = toxicity.train(table.drop("label"), table.where("doc_id < 500").select("doc_id", "label"))
+    for row in toxicity.tag(table, field).join(table, "doc_id").where("doc_id >= 500").collect():
+        assert (row["score"] >= 0.3) == bool(row["label"])
+        assert all(row["text"][s["start"] : s["end"]].startswith("grobzak") for s in row["spans"])
+
+
 def test_contamination_and_removal(spark, docs, empty):
     test = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     benchmark = spark.createDataFrame([(1, test), (2, "Kurz. und gut"), (3, None), (4, "--")], "item_id bigint, text string")
