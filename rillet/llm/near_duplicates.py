@@ -170,8 +170,20 @@ def families(classes: DataFrame) -> DataFrame:
     return stored(found.unionByName(found.select(F.col("root").alias("node"), "root").distinct()), "families")
 
 
+def find(up: dict[int, int], node: int) -> int:
+    """The top of a node in a forest of parents; paths are halved on the way."""
+    while node in up:
+        if up[node] in up:
+            up[node] = up[up[node]]
+        node = up[node]
+    return node
+
+
 def _agreeing(seats: DataFrame) -> DataFrame:
-    """For documents that meet under a head other than their leader: ``a``, and ``b``, the leaders of those they agree with."""
+    """Links between the leaders ``a`` and ``b`` of documents that agree, where they meet under another head than their leader.
+
+    Each tile returns as many as join its documents, never all pairs.
+    """
     seats = seats.select("own", "leader", "marks", F.explode("heads").alias("head")).withColumn("asks", F.expr("leader <> head and own <> head"))
     rooms = seats.groupBy("head").agg(F.ceil(F.count_if("asks") / TILE_MARKS).cast("int").alias("down"), F.ceil(F.count("*") / TILE_MARKS).cast("int").alias("across"), F.count("*").alias("n"))
     rooms = stored(rooms.where("down > 0 and n > 1"), "rooms")
@@ -186,14 +198,19 @@ def _agreeing(seats: DataFrame) -> DataFrame:
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values(["head", "asks"])
         marks = np.frombuffer(b"".join(tile["marks"]), np.uint8).reshape(-1, WIDTH)
-        head, asks, own, leader = (tile[c].to_numpy() for c in ("head", "asks", "own", "leader"))
+        head, asks, leader = (tile[c].to_numpy() for c in ("head", "asks", "leader"))
         ends, links = [*(np.flatnonzero(np.diff(head)) + 1), len(head)], []
+        up: dict[int, int] = {}
         for start, end in zip([0, *ends], ends):
             middle = end - int(asks[start:end].sum())
             there, leaders = np.ascontiguousarray(marks[start:middle].T), leader[start:middle]
             for i in range(middle, end):
                 near = (there == marks[i][:, None]).sum(0, dtype=np.uint8) >= MATCHES
-                links += [(own[i], b) for b in np.unique(leaders[near]) if b != leader[i]]
+                for b in np.unique(leaders[near]).tolist():
+                    ends_of = find(up, int(leader[i])), find(up, b)
+                    if ends_of[0] != ends_of[1]:  # a link between parts that are joined already says nothing new
+                        up[max(ends_of)] = min(ends_of)
+                        links.append((int(leader[i]), b))
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
     tiles = side(seats.where("asks"), "down", "across", True).unionByName(side(seats, "across", "down", False))
