@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from rillet.functions import set_overlap
 from rillet.operators import asof, related
 
 NOON = datetime(2026, 2, 3, 12, tzinfo=timezone.utc)
@@ -72,3 +74,25 @@ def test_a_hashtag_of_all_authors_pairs_few_of_them(spark, monkeypatch):
     own = spark.range(4000).select(F.col("id").alias("own"), F.explode(F.array(F.lit("common"), F.concat(F.lit("t"), F.col("id") % 1000))).alias("element"))
     assert related.most_similar(own, 3).count() == 12_000
     assert sum(measured) < 40 * 4000
+
+
+def test_few_of_many_sets_are_looked_at(monkeypatch):
+    draw, looked = random.Random(6), []
+    # Common elements have high codes; some sets are far larger than the others.
+    sizes = [draw.choice([1, 2, 3, 5, 8, 13]) for _ in range(5950)] + [draw.randrange(70, 600) for _ in range(50)]
+    sets = {7 * i - 900: {2999 - int(3000 * draw.random() ** 4) for _ in range(n)} for i, n in enumerate(sizes)}
+    find = set_overlap.Part.candidates
+    monkeypatch.setattr(set_overlap.Part, "candidates", lambda *a: (looked.append(len(p[0])) or p for p in find(*a)))
+    table = set_overlap.Sets(np.array(list(sets)), np.array([len(s) for s in sets.values()]), np.concatenate([sorted(s) for s in sets.values()]))
+    asked = np.arange(0, 6000, 9)
+    found: dict = {}
+    for a, b, shared, _ in zip(*(x.tolist() for x in set_overlap.most_similar(table, asked, np.arange(6000), 4))):
+        found.setdefault(a, []).append((b, shared))
+    ids = list(sets)
+    want = {ids[i]: [] for i in asked}
+    for a in want:
+        best = sorted((-len(sets[a] & s) / len(sets[a] | s), -len(sets[a] & s), b) for b, s in sets.items() if b != a and sets[a] & s)
+        want[a] = [(b, -shared) for _, shared, b in best[:4]]
+    assert found == {a: b for a, b in want.items() if b}
+    common = sum(bool(sets[ids[i]] & s) for i in asked for s in sets.values())
+    assert sum(looked) < common / 2
