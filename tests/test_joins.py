@@ -96,3 +96,15 @@ def test_few_of_many_sets_are_looked_at(monkeypatch):
     assert found == {a: b for a, b in want.items() if b}
     common = sum(bool(sets[ids[i]] & s) for i in asked for s in sets.values())
     assert sum(looked) < common / 2
+
+
+def test_elements_of_sets_are_worked_out_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def element(own: int) -> str:
+        rows.add(1)
+        return f"t{own % 40}"
+
+    members = spark.range(300).select(F.col("id").alias("own"), F.udf(element, "string")("id").alias("element"))
+    assert related.most_similar(members, 2).count() == 600
+    assert rows.value == 300
