@@ -61,17 +61,15 @@ class Pieces(dict):
     def pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.kind}", *ids)
 
+    def __missing__(self, piece: str) -> bytes:
+        # The vocabulary is over stand-ins for bytes; a piece needs no further splitting.
+        ids = self[piece] = self.pack([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))])
+        return ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [None if self.odd(t) else self.plain(t) if t.isascii() else self.any(t) for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        met = set()
-        for pieces in split:
-            met.update(pieces or ())
-        for piece in met:
-            if piece not in self:
-                # The vocabulary is over stand-ins for bytes; a piece needs no further splitting.
-                self[piece] = self.pack([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))])
 
         def whole(text: str) -> bytes:
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -278,3 +278,8 @@ def test_shards_follow_the_mixture(spark, docs, empty):
         assert abs(sum(r["source"] == "big" for r in own) - 600 / 7) <= 3
     assert sharding.assign_shards(docs, 40).count() == docs.count()
     assert sharding.assign_shards(empty, 3).count() == 0
+
+
+def test_unknown_pieces_are_encoded_when_looked_up():
+    pieces = token_store.Pieces(open(path("byte_bpe_50k.json"), encoding="utf-8").read(), 2)
+    assert pieces[" gr\u00fcn"] == pieces.pack(pieces.tokenizer.encode(" gr\u00fcn", add_special_tokens=False).ids)
