@@ -41,6 +41,10 @@ END, GAP = 10, 32
 GATHERED = 2_000_000
 #: Bytes of the tree that go to every task.
 TREE_BYTES = 100_000_000
+#: Bytes of text scored at a time: sorting and looking up their windows takes some 60 times as much memory, beside the tree.
+SCORED_BYTES = 1 << 20
+#: Windows that are looked up at a time in a part of the tree that only one task has.
+ANSWERED = 250_000
 #: Windows for a bucket that a task does not hold, with the row of each.
 ASKED = pa.list_(pa.struct([("bucket", pa.int32()), ("rows", pa.binary()), ("codes", pa.binary())]))
 
@@ -316,21 +320,55 @@ def shared_levels(tree: DataFrame, top: list[Level]) -> tuple[list[Level], np.nd
     return levels, held
 
 
+def near_scores(batch: pa.RecordBatch, levels: list[Level], held: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, list[dict]]]:
+    """Score a batch piece by piece as far as the tree is here.
+
+    With each piece come its words, the score of each text, and the windows for
+    other parts of the tree, whose ``rows`` count from the start of the piece.
+    """
+    for part in slices(batch, most=SCORED_BYTES):
+        out, words = symbols(part)
+        codes, sizes = windows(out)
+        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        order = np.argsort(codes)
+        codes, text = codes[order], text[order]
+        bucket, far = _buckets(codes), []
+        here = held[bucket]
+        if not here.all():
+            some = np.flatnonzero(~here)
+            some = some[np.argsort(bucket[some], kind="stable")]
+            far = [{"bucket": bucket[own[0]], "rows": text[own], "codes": codes[own].tobytes()} for own in np.split(some, _starts(bucket[some])[1:])]
+            codes, text = codes[here], text[here]
+        starts = _starts(codes)
+        value = np.repeat(np.log10(chances(codes[starts], levels)), np.diff(starts, append=len(codes)))
+        yield part, words, np.bincount(text, value, len(sizes)), far
+
+
 def far_scores(asked: DataFrame, tree: DataFrame, top: Broadcast) -> DataFrame:
     """Sums of log10 chances of windows sent to their part of the tree: ``_row`` and ``_far``."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, levels = -1, []
+        now, levels, rows, codes, size = -1, [], [], [], 0
         for batch in batches:
             for row in batch.to_pylist():
+                if codes and (row["bucket"] != now or size >= ANSWERED):
+                    yield sums(np.concatenate(rows), np.concatenate(codes), levels)
+                    rows, codes, size = [], [], 0
                 if row["bucket"] != now:
                     now, levels = row["bucket"], []
                 if row["length"] is not None:
                     levels.append(_level(row))
                     continue
-                rows, at = np.unique(np.frombuffer(row["rows"], np.int64), return_inverse=True)
-                value = np.log10(chances(np.frombuffer(row["codes"], np.uint64), top.value + levels))
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, value, len(rows)))], names=["_row", "_far"])
+                rows.append(np.frombuffer(row["rows"], np.int64))
+                codes.append(np.frombuffer(row["codes"], np.uint64))
+                size += len(codes[-1])
+        if codes:
+            yield sums(np.concatenate(rows), np.concatenate(codes), levels)
+
+    def sums(rows: np.ndarray, codes: np.ndarray, levels: list[Level]) -> pa.RecordBatch:
+        rows, at = np.unique(rows, return_inverse=True)
+        value = np.log10(chances(codes, top.value + levels))
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, value, len(rows)))], names=["_row", "_far"])
 
     both = tree.unionByName(asked, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", F.col("length").asc_nulls_last())
     return both.mapInArrow(answer, "_row bigint, _far double").groupBy("_row").agg(F.sum("_far").alias("_far"))
@@ -354,7 +392,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = sums["n"] + ends, sums["v"] + (ends > 0)
     often = words.where(F.col("n") >= FREQUENT * max(total, 1)).toArrow()  # 1 / FREQUENT rows at most
     order = np.argsort(often["word"].to_numpy().view(np.uint64))
-    common = spark.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64)[order], often["n"].to_numpy()[order]))
+    common = spark.sparkContext.broadcast((np.append(often["word"].to_numpy().view(np.uint64)[order], np.uint64(2**64 - 1)), np.append(often["n"].to_numpy()[order], 0)))
     floor = float(np.log10(total + 0.1 * (distinct + 1)))
     short = spark.sparkContext.broadcast(short_contexts(counts))
     tree = long_contexts(training, short)
@@ -363,12 +401,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, times = common.value
-        hashes, times = np.append(hashes, np.uint64(2**64 - 1)), np.append(times, 0)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in slices(batch):
-                out, found = symbols(part)
-                score, far = tree_scores(out, row)
+            for part, found, score, far in near_scores(batch, *shared.value):
+                far = [x | {"rows": (row + x["rows"].astype(np.int64)).tobytes()} for x in far]
                 at = np.searchsorted(hashes, found.hashes)
                 met = (hashes[at] == found.hashes) & (times[at] > 0)
                 value = np.concatenate([[0.0], np.cumsum(np.where(met, np.log10(times[at] + 0.1), 0.0))])[found.texts]
@@ -379,25 +415,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 row += part.num_rows
                 yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *(pa.array(m) for m in made), tail, asked], names=[*(f.name for f in kept), "_tokens", "_known", "_value", "_near", "_row", "_tail", "_asked"])
 
-    def tree_scores(out: np.ndarray, row: int) -> tuple[np.ndarray, list[dict]]:
-        """The score of each text as far as the tree is here, and the windows for other parts of it."""
-        levels, held = shared.value
-        codes, sizes = windows(out)
-        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        order = np.argsort(codes)
-        codes, text = codes[order], text[order]
-        bucket, far = _buckets(codes), []
-        here = held[bucket]
-        if not here.all():
-            some = np.flatnonzero(~here)
-            some = some[np.argsort(bucket[some], kind="stable")]
-            for own in np.split(some, _starts(bucket[some])[1:]):
-                far.append({"bucket": bucket[own[0]], "rows": (row + text[own].astype(np.int64)).tobytes(), "codes": codes[own].tobytes()})
-            codes, text = codes[here], text[here]
-        starts = _starts(codes)
-        value = np.repeat(np.log10(chances(codes[starts], levels)), np.diff(starts, append=len(codes)))
-        return np.bincount(text, value, len(sizes)), far
-
     asked = "array<struct<bucket:int,rows:binary,codes:binary>>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"_tokens bigint, _known bigint, _value double, _near double, _row bigint, _tail array<bigint>, _asked {asked}"])
     rows = stored(docs.mapInArrow(run, schema), "scores")

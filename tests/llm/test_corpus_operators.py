@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -180,6 +182,20 @@ def test_suffix_tree_scores_equal_a_plain_one(spark, monkeypatch, shared):
         assert row["score"] == pytest.approx(want, rel=1e-5)
 
 
+def test_suffix_tree_scores_a_large_batch_in_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [prose(i, 1000) for i in range(1200)]})
+    codes, times = np.unique(suffix_tree.windows(suffix_tree.symbols(batch.slice(0, 100))[0])[0], return_counts=True)
+    levels, held = suffix_tree.grow(codes, times, [], suffix_tree.DEPTH + 1), np.ones(suffix_tree.BUCKETS, bool)
+    tracemalloc.start()
+    try:
+        scores = np.concatenate([score for _, _, score, _ in suffix_tree.near_scores(batch, levels, held)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == 1200 and (scores < 0).all()
+    assert peak < 15 * batch.nbytes
+
+
 def test_quality_on_held_out_rows(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 60).split()), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
